@@ -1,0 +1,26 @@
+"""Join helpers that broadcast a dimension only behind a checked size bound."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that a join broadcasts; larger sides take a shuffle join.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when ``dim`` holds at most ``max_rows`` rows, else ``dim`` unchanged.
+
+    The check runs a count over the dimension only (a small table by intent), stopping after ``max_rows + 1``
+    rows, so an unexpectedly large dimension falls back to a shuffle join instead of exhausting memory.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def join_dim(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "inner",
+             max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return fact.join(sized_broadcast(dim, max_rows), on, how)
