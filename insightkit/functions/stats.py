@@ -42,8 +42,7 @@ def two_proportion_columns(x1: str, n1: str, x2: str, n2: str, alpha: float = 0.
     p2 = F.try_divide(cx2, cn2)
     pooled = F.try_divide(cx1 + cx2, cn1 + cn2)
     var = pooled * (F.lit(1.0) - pooled) * (F.try_divide(F.lit(1.0), cn1) + F.try_divide(F.lit(1.0), cn2))
-    se_raw = F.sqrt(var)
-    se = F.when(se_raw > 0, se_raw)
+    se = F.when(var > 0, F.sqrt(var))
     z = F.try_divide(p1 - p2, se)
     p_value = two_sided_p(z)
     return {

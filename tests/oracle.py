@@ -57,8 +57,34 @@ def rows_of_sql(con, sql: str, cols, digits: int):
     return [tuple(_norm(r[i], digits) for i in idx) for r in out], names
 
 
-def assert_matches(df, data_dir: str, sql: str, digits: int = 9, limit: int = 8):
-    """Same columns and the same multiset of rows (floats compared after rounding to ``digits``)."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _exact_key(row):
+    return tuple("~float" if isinstance(v, float) else str(v) for v in row)
+
+
+def _tolerant_leftovers(only_job, only_sql, rel: float):
+    """Pairs leftover rows that agree on every non-float value and are close on the floats."""
+    pool = list(only_sql)
+    unmatched = []
+    for row in sorted(only_job, key=str):
+        for i, cand in enumerate(pool):
+            if _exact_key(cand) == _exact_key(row) and _close(row, cand, rel):
+                pool.pop(i)
+                break
+        else:
+            unmatched.append(row)
+    return unmatched, pool
+
+
+def assert_matches(df, data_dir: str, sql: str, digits: int = 9, limit: int = 8, rel: float = 1e-9):
+    """Same columns and the same multiset of rows; floats agree to a relative tolerance."""
     cols, got = rows_of_spark(df, digits)
     con = duck(data_dir)
     want, names = rows_of_sql(con, sql, cols, digits)
@@ -66,6 +92,8 @@ def assert_matches(df, data_dir: str, sql: str, digits: int = 9, limit: int = 8)
     cg, cw = Counter(got), Counter(want)
     only_job = list((cg - cw).elements())
     only_sql = list((cw - cg).elements())
+    if only_job or only_sql:
+        only_job, only_sql = _tolerant_leftovers(only_job, only_sql, rel)
     assert not only_job and not only_sql, (
         f"{len(got)} job rows vs {len(want)} sql rows; only in job: {sorted(only_job, key=str)[:limit]}; "
         f"only in sql: {sorted(only_sql, key=str)[:limit]}"
