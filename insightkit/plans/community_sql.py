@@ -194,3 +194,8 @@ SELECT l.domain, r.state_name, count(*) AS n_mentions, count(DISTINCT l.author)
 FROM listed l JOIN report r ON r.author = l.author AND r.status = 'resolved'
 GROUP BY ALL
 """)
+
+ACTIVITY_STREAM_COUNTS_SQL = with_posts("""
+SELECT community, author, count(*) AS n_posts, max(retrieved_on) AS last_retrieved
+FROM classified WHERE drop_reason IS NULL GROUP BY ALL
+""")

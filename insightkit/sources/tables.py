@@ -69,9 +69,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of a table folder or file with its declared schema."""
+    """Streams a table's files with its declared schema: every file of a ``<name>.parquet`` folder as it
+    arrives, or the single ``<name>.parquet`` file of ``data_dir``."""
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if path_is_dir(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(data_dir.rstrip("/"))
