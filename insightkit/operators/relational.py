@@ -28,6 +28,12 @@ def literal_table(spark: SparkSession, column: str, values: Sequence, dtype: str
     return df if order_column else df.drop("_pos")
 
 
+def literal_values(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
+    """One-column table of listed text values in a single partition, marked for broadcast, so cross joins
+    with it are broadcast nested-loop joins instead of cartesian products over many partitions."""
+    return F.broadcast(spark.createDataFrame([(v,) for v in values], f"{column} string").coalesce(1))
+
+
 def densify(df: DataFrame, domain: DataFrame, keys: Sequence[str], fill: dict[str, object]) -> DataFrame:
     """Exactly one row per row of ``domain`` (a small cross product of listed keys).
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from insightkit.functions.text import strip_ws
 from insightkit.operators.joins import sized_broadcast
+from insightkit.session import cut_lineage
 from insightkit.sources.tables import read_table
 
 DEFAULT_CUTOFF = "2020-11-04 00:00:00"
@@ -223,14 +224,19 @@ def state_activity_share(activity: DataFrame, gazetteer: DataFrame) -> DataFrame
 
 
 class HomeLocation:
-    """The home-location pipeline over one set of exports and one gazetteer."""
+    """The home-location pipeline over one set of exports and one gazetteer.
 
-    def __init__(self, posts: DataFrame, places: DataFrame, cutoff: str = DEFAULT_CUTOFF):
+    Activity, gazetteer, candidates and tie labels are each read by several later steps, so each is
+    materialised once with a reliable checkpoint instead of being recomputed from the exports per branch.
+    """
+
+    def __init__(self, posts: DataFrame, places: DataFrame, cutoff: str = DEFAULT_CUTOFF, materialize: bool = True):
+        keep = cut_lineage if materialize else (lambda df: df)
         self.clean = clean_posts(posts, cutoff)
-        self.activity = author_activity(self.clean)
-        self.gazetteer = gazetteer_split(places)
-        self.candidates = top_places(self.activity, self.gazetteer)
-        self.ties = classify_ties(self.candidates)
+        self.activity = keep(author_activity(self.clean))
+        self.gazetteer = keep(gazetteer_split(places))
+        self.candidates = keep(top_places(self.activity, self.gazetteer))
+        self.ties = keep(classify_ties(self.candidates))
         self.resolved = resolve_home(self.candidates, self.ties, self.activity, self.gazetteer)
         self.report = home_location_report(self.candidates, self.ties, self.resolved)
 

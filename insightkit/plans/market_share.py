@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from insightkit.functions.dates import iso_week, report_week
 from insightkit.functions.numbers import MONEY_TYPE, clamp_min, round_even, round_to_long
-from insightkit.operators.relational import densify
+from insightkit.operators.relational import densify, literal_values
+from insightkit.session import cut_lineage
 from insightkit.sources.sales_export import clean_sales
 from insightkit.sources.tables import read_table
 
@@ -89,15 +90,21 @@ def period_cube(cube: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 class SalesReport:
-    """Shared intermediate tables of one market-share run: cleaned lines, weekly cube, calendar and bridge."""
+    """Shared intermediate tables of one market-share run: cleaned lines, weekly cube, calendar and bridge.
 
-    def __init__(self, clean: DataFrame):
+    The weekly cube (bounded by weeks x listed dimension values), the calendar, the period bridge and the
+    period cube are each materialised once with a reliable checkpoint, so the report tables built on them
+    never rescan the export and every later plan starts from a small stored table.
+    """
+
+    def __init__(self, clean: DataFrame, materialize: bool = True):
         self.spark = clean.sparkSession
         self.clean = clean
-        self.cube = weekly_cube(clean)
-        self.calendar = week_calendar(self.cube)
-        self.periods = reporting_periods(self.calendar)
-        self.by_period = period_cube(self.cube, self.periods)
+        keep = cut_lineage if materialize else (lambda df: df)
+        self.cube = keep(weekly_cube(clean))
+        self.calendar = keep(week_calendar(self.cube))
+        self.periods = keep(reporting_periods(self.calendar))
+        self.by_period = keep(period_cube(self.cube, self.periods))
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "SalesReport":
@@ -107,7 +114,7 @@ class SalesReport:
         return self.periods.select("period").distinct()
 
     def values(self, column: str, values: list[str]) -> DataFrame:
-        return self.spark.createDataFrame([(v,) for v in values], f"{column} string")
+        return literal_values(self.spark, column, values)
 
 
 # Exact type of stacked measure values: units are whole numbers, so both measures sum exactly as decimals

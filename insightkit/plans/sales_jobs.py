@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from insightkit.plans import market_share as ms
 from insightkit.plans import weekly_brief as wb
-from insightkit.session import cut_lineage
 from insightkit.sources.sales_export import clean_sales, sales_rejects, write_clean_sales, write_rejects
 from insightkit.sources.sinks import job_output_path, publish_tables, write_dated
 from insightkit.sources.tables import read_table
@@ -105,15 +104,9 @@ def value_map_tables(report: ms.SalesReport) -> dict[str, DataFrame]:
 def run_value_map_report(spark: SparkSession, data_dir: str, run_date: dt.date | str = "2024-11-18") -> DataFrame:
     """Publishes the seven market-share tables under ``run_date`` and returns the manifest.
 
-    The weekly cube is checkpointed once, so the seven tables read a small materialised table instead of
-    rescanning the export seven times.
+    The seven tables share one materialised period cube instead of rescanning the export seven times.
     """
-    clean = ms.load_clean_sales(spark, data_dir)
-    report = ms.SalesReport(clean)
-    report.cube = cut_lineage(report.cube)
-    report.calendar = ms.week_calendar(report.cube)
-    report.periods = ms.reporting_periods(report.calendar)
-    report.by_period = ms.period_cube(report.cube, report.periods)
+    report = ms.SalesReport(ms.load_clean_sales(spark, data_dir))
     root = job_output_path(spark, data_dir, "value_map")
     return publish_tables(spark, value_map_tables(report), root, run_date)
 
@@ -166,10 +159,6 @@ def weekly_brief_tables(brief: wb.WeeklyBrief, targets: DataFrame) -> dict[str,
 def run_weekly_brief_report(spark: SparkSession, data_dir: str, run_date: dt.date | str = "2024-11-18",
                             report_week=None) -> DataFrame:
     """Publishes the six weekly brief tables under ``run_date`` and returns the manifest."""
-    report = ms.SalesReport(ms.load_clean_sales(spark, data_dir))
-    report.cube = cut_lineage(report.cube)
-    report.calendar = ms.week_calendar(report.cube)
-    brief = wb.WeeklyBrief(report, report_week)
-    brief.by_period = cut_lineage(brief.by_period)
+    brief = wb.WeeklyBrief(ms.SalesReport(ms.load_clean_sales(spark, data_dir)), report_week)
     tables = weekly_brief_tables(brief, read_table(spark, data_dir, "brand_targets"))
     return publish_tables(spark, tables, job_output_path(spark, data_dir, "weekly_brief"), run_date)

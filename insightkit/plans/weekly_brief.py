@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from insightkit.functions.formatting import fixed, signed
 from insightkit.functions.numbers import MONEY_TYPE, pct_change, round_even, round_to_long
-from insightkit.operators.relational import densify
+from insightkit.operators.relational import densify, literal_values
+from insightkit.session import cut_lineage
 from insightkit.plans.market_share import INDUSTRY, LISTED_PRICE_BANDS, TRACKED_BRANDS, TOTAL, SalesReport
 
 PERIODS = ["cur", "lw", "ly", "ytd"]
@@ -41,7 +42,7 @@ class WeeklyBrief:
         if report_week is None:
             cur = cal.agg(F.max("week_end").alias("cur"))
         else:
-            cur = self.spark.createDataFrame([(str(report_week),)], "cur string").select(F.to_date("cur").alias("cur"))
+            cur = self.spark.range(1).coalesce(1).select(F.to_date(F.lit(str(report_week))).alias("cur"))
         self.cur = cur
         lagged = cur.select(
             F.explode(F.array(
@@ -52,17 +53,17 @@ class WeeklyBrief:
         ytd = cal.filter("is_last_block").select(F.lit("ytd").alias("period"), "week_end")
         self.bridge = lagged.unionByName(ytd)
         joined = report.cube.join(F.broadcast(self.bridge), "week_end")
-        self.by_period = joined.groupBy("brand", "size_band", "price_band").agg(*[
+        self.by_period = cut_lineage(joined.groupBy("brand", "size_band", "price_band").agg(*[
             F.sum(F.when(F.col("period") == p, F.col(m))).alias(f"{m}_{p}")
             for m in ("dollars", "units") for p in PERIODS
-        ])
+        ]))
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, report_week=None) -> "WeeklyBrief":
         return cls(SalesReport.from_dir(spark, data_dir), report_week)
 
     def values(self, column: str, values: list[str]) -> DataFrame:
-        return self.spark.createDataFrame([(v,) for v in values], f"{column} string")
+        return literal_values(self.spark, column, values)
 
 
 def _sum_cols():
@@ -137,8 +138,9 @@ def share_change(snapshot: DataFrame) -> DataFrame:
 
 def premium_share_change(brief: WeeklyBrief) -> DataFrame:
     """Tracked brands' dollar share inside the 500+ and 1000+ tiers, now and as point changes."""
-    bridge = brief.spark.createDataFrame(
+    bridge = F.broadcast(brief.spark.createDataFrame(
         [(tier, band) for tier, bands in PRICE_TIERS.items() for band in bands], "tier string, price_band string")
+        .coalesce(1))
     tiered = brief.by_period.join(F.broadcast(bridge), "price_band")
     cols = [F.sum(f"dollars_{p}").alias(f"d_{p}") for p in ("cur", "lw", "ly")]
     brand = tiered.groupBy("tier", "brand").agg(*cols)
