@@ -298,3 +298,41 @@ def outlet_rollup(clean: DataFrame, aliases: dict[str, str] | None = None) -> Da
     return grouped.select("week_end", "outlet", "units", F.col("_first.brand").alias("first_brand"),
                           F.col("_first.platform").alias("first_platform"), "mean_line",
                           rank.alias("order_rank"))
+
+
+# Text format of each value-map table's cells in the wide layout.
+WIDE_FORMATS = {"industry_size_mix": "percent", "brand_share_by_size": "percent", "outlet_unit_share": "percent",
+                "price_band_share": "percent", "brand_price_index": "number", "volume_table": "number",
+                "average_selling_price": "dollars"}
+
+
+def _cell_text(c: F.Column, kind: str) -> F.Column:
+    from insightkit.functions.formatting import as_dollars, as_percent
+    if kind == "percent":
+        return as_percent(c)
+    if kind == "dollars":
+        return as_dollars(c)
+    return c.cast("string")
+
+
+def wide_layout(table: DataFrame, name: str, periods: list[str]) -> DataFrame:
+    """Report layout of one long value-map table: one row per entity (and measure) and band, one text column per
+    period in report order, and a ``row_order`` with Total first and bands from the largest down."""
+    value = {"industry_size_mix": "mix_pct", "brand_share_by_size": "share_pct", "outlet_unit_share": "share_pct",
+             "price_band_share": "share_pct", "brand_price_index": "bpi", "average_selling_price": "asp"}.get(name)
+    band = "price_band" if "price_band" in table.columns else "size_band"
+    keys = [c for c in table.columns if c not in ("period", band, value, "dollars", "units")]
+    if name == "volume_table":
+        table = table.select("period", *keys, band, F.explode(F.array(
+            F.struct(F.lit("dollars").alias("measure"), F.col("dollars").cast("string").alias("v")),
+            F.struct(F.lit("units").alias("measure"), F.col("units").cast("bigint").cast("string").alias("v")),
+        )).alias("m")).select("period", *keys, band, "m.measure", F.col("m.v").alias("text"))
+        keys = keys + ["measure"]
+    else:
+        table = table.withColumn("text", _cell_text(F.col(value), WIDE_FORMATS[name]))
+    wide = table.groupBy(*keys, band).pivot("period", periods).agg(F.first("text"))
+    bands = LISTED_PRICE_BANDS + [PREMIUM_ROLLUP] if band == "price_band" else LISTED_SIZE_BANDS
+    order = F.when(F.col(band) == TOTAL, 0)
+    for i, b in enumerate(reversed(bands), start=1):
+        order = order.when(F.col(band) == b, i)
+    return wide.withColumn("row_order", order.otherwise(len(bands) + 1))

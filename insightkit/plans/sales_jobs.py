@@ -101,14 +101,20 @@ def value_map_tables(report: ms.SalesReport) -> dict[str, DataFrame]:
     }
 
 
-def run_value_map_report(spark: SparkSession, data_dir: str, run_date: dt.date | str = "2024-11-18") -> DataFrame:
+def run_value_map_report(spark: SparkSession, data_dir: str, run_date: dt.date | str = "2024-11-18",
+                         wide: bool = False) -> DataFrame:
     """Publishes the seven market-share tables under ``run_date`` and returns the manifest.
 
-    The seven tables share one materialised period cube instead of rescanning the export seven times.
+    The seven tables share one materialised period cube instead of rescanning the export seven times. With
+    ``wide``, each table is also published in report layout (periods across, formatted text) as ``<name>_wide``.
     """
     report = ms.SalesReport(ms.load_clean_sales(spark, data_dir))
     root = job_output_path(spark, data_dir, "value_map")
-    return publish_tables(spark, value_map_tables(report), root, run_date)
+    tables = value_map_tables(report)
+    if wide:
+        periods = [r.period for r in ms.period_order(report.periods).orderBy("period_ord").collect()]
+        tables.update({f"{n}_wide": ms.wide_layout(t, n, periods) for n, t in list(tables.items())})
+    return publish_tables(spark, tables, root, run_date)
 
 
 def _brief(spark, data_dir, report_week=None) -> wb.WeeklyBrief:
