@@ -99,24 +99,34 @@ def location_frequency(screened: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def category_indexes(screened: DataFrame) -> DataFrame:
+def feature_counts(screened: DataFrame) -> DataFrame:
+    """Rows per (segment, feature, value) for every categorical feature and for location, from one scan:
+    each row is stacked into (feature, value) pairs and counted in a single aggregate."""
+    pairs = [F.struct(F.lit(col).alias("feature"), F.col(col).alias("value")) for col in CATEGORIES]
+    pairs.append(F.struct(F.lit("location").alias("feature"), F.col("location").alias("value")))
+    stacked = screened.select("segment", F.explode(F.array(*pairs)).alias("p")).select(
+        "segment", "p.feature", "p.value")
+    keep = ((F.col("feature") != "town_city") | (F.col("segment") == "Rest")) & (
+        (F.col("feature") != "location") | F.col("value").isNotNull())
+    return stacked.filter(keep).groupBy("segment", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def category_indexes(counts: DataFrame) -> DataFrame:
     """(segment, feature, value, idx): values numbered from 0 by row count descending, ties by value."""
-    parts = []
-    for col in CATEGORIES:
-        src = screened if col != "town_city" else screened.filter(F.col("segment") == "Rest")
-        parts.append(src.groupBy("segment", F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-                     .withColumn("feature", F.lit(col)))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    cats = counts.filter(F.col("feature") != "location")
     w = Window.partitionBy("segment", "feature").orderBy(F.desc("n"), F.asc_nulls_last("value"))
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int")).drop("n")
+    return cats.withColumn("idx", (F.row_number().over(w) - 1).cast("int")).drop("n")
 
 
 def property_features(screened: DataFrame) -> DataFrame:
-    """Feature rows: label, location frequency, month, year and category indexes."""
-    freq = location_frequency(screened).withColumnRenamed("n_rows", "loc_count")
-    idx = sized_broadcast(category_indexes(screened))
+    """Feature rows: label, location frequency, month, year and category indexes.
+
+    The counts behind the frequency and the indexes are one aggregate with one row per category value or
+    location, materialised once and joined back by broadcast after a size check."""
+    counts = cut_lineage(feature_counts(screened))
+    freq = sized_broadcast(counts.filter(F.col("feature") == "location").select(
+        "segment", F.col("value").alias("location"), F.col("n").alias("loc_count")))
+    idx = sized_broadcast(category_indexes(counts))
     rows = screened.filter(F.col("location").isNotNull()).join(freq, ["segment", "location"])
     for col, name in CATEGORIES.items():
         lookup = idx.filter(F.col("feature") == col).select("segment", F.col("value").alias(col),

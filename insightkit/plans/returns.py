@@ -35,12 +35,11 @@ def cohort_rates(returns: DataFrame, cohort: Column, by_brand: bool = True) -> D
     """Events (minus summed returns), trials (summed sales) and rate per (grp, cohort); grp is ALL or a brand."""
     rows = (returns.filter(F.col("returns").isNotNull() & F.col("unit_sales").isNotNull())
             .withColumn("cohort", cohort).filter(F.col("cohort").isNotNull()))
-    overall = rows.groupBy("cohort").agg(F.sum("returns").alias("r"), F.sum("unit_sales").alias("n")) \
-        .withColumn("grp", F.lit(ALL))
-    parts = overall
-    if by_brand:
-        parts = parts.unionByName(rows.groupBy(F.col("brand").alias("grp"), "cohort")
-                                  .agg(F.sum("returns").alias("r"), F.sum("unit_sales").alias("n")))
+    per_brand = rows.groupBy(F.col("brand").alias("grp"), "cohort").agg(
+        F.sum("returns").alias("r"), F.sum("unit_sales").alias("n"))
+    overall = per_brand.groupBy("cohort").agg(F.sum("r").alias("r"), F.sum("n").alias("n")).withColumn(
+        "grp", F.lit(ALL))
+    parts = overall.unionByName(per_brand) if by_brand else overall
     return parts.select("grp", F.col("cohort").cast("int").alias("cohort"), (-F.col("r")).cast("bigint").alias("events"),
                         F.col("n").cast("bigint").alias("trials"),
                         F.try_divide(-F.col("r").cast("double"), F.col("n").cast("double")).alias("rate"))
