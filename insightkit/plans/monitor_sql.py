@@ -142,3 +142,174 @@ FROM experiment_runs r JOIN experiment_runs l
   ON l.cluster = 'Local' AND l.segment = r.segment AND l.dataset_size = r.dataset_size AND l.model = r.model
 WHERE r.cluster <> 'Local'
 """
+
+
+def _open_tag(tag: str, css_class: str) -> str:
+    return rf'<{tag}\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?{css_class}(?:\s[^"]*)?"[^>]*>'
+
+
+def _text(src: str, tag: str, css_class: str) -> str:
+    """Text of the first element with that class in ``src`` (tags removed, entities decoded); null if absent."""
+    inner = f"regexp_extract({src}, '(?s){_open_tag(tag, css_class)}(.*?)</{tag}\\s*>', 1)"
+    decoded = f"regexp_replace({inner}, '<[^>]*>', '', 'g')"
+    for entity, char in [("&quot;", '"'), ("&#34;", '"'), ("&apos;", "''"), ("&#39;", "''"), ("&lt;", "<"),
+                         ("&gt;", ">"), ("&nbsp;", " "), ("&copy;", "©"), ("&amp;", "&")]:
+        decoded = f"replace({decoded}, '{entity}', '{char}')"
+    return f"(CASE WHEN regexp_matches({src}, '(?s){_open_tag(tag, css_class)}') THEN {decoded} END)"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+OFFERS_CTE = f"""
+tile_pages AS (
+  SELECT page_id, channel, brand, page_no, crawled_at,
+         string_split_regex(html, '{_open_tag("li", "sku-item")}') AS parts
+  FROM listing_pages WHERE channel = 'Bluebox'
+),
+tiles AS (
+  SELECT page_id, channel, brand, page_no, crawled_at,
+         CAST(unnest(generate_series(1, len(parts) - 1)) AS INTEGER) AS tile_no,
+         split_part(unnest(parts[2:]), '</li>', 1) AS tile
+  FROM tile_pages WHERE len(parts) > 1
+),
+tile_offers AS (
+  SELECT page_id, tile_no, channel, brand, page_no, crawled_at,
+         {_strip(_text("tile", "span", "sku-value"))} AS model,
+         TRY_CAST(nullif(regexp_extract(replace({_text("tile", "span", "sr-only")}, ',', ''), '[0-9]+(\\.[0-9]+)?', 0), '')
+                  AS DECIMAL(18,2)) AS price,
+         CASE WHEN {_strip(_text("tile", "div", "fulfillment-fulfillment-summary"))} IN ('Unavailable nearby', 'Sold Out')
+              THEN {_strip(_text("tile", "div", "fulfillment-fulfillment-summary"))} ELSE '' END AS status,
+         regexp_matches(tile, '(?s){_open_tag(r"\w+", "pricing-price__sale-message")}') AS clearance
+  FROM tiles WHERE regexp_matches(tile, '(?s){_open_tag("span", "sku-value")}')
+),
+club_pages AS (
+  SELECT page_id, channel, brand, page_no, crawled_at,
+         string_split_regex(html, '{_open_tag("div", "product")}') AS parts
+  FROM listing_pages WHERE channel = 'Warehouse Club'
+),
+club_tiles AS (
+  SELECT page_id, channel, brand, page_no, crawled_at,
+         CAST(unnest(generate_series(1, len(parts) - 1)) AS INTEGER) AS tile_no, unnest(parts[2:]) AS tile
+  FROM club_pages WHERE len(parts) > 1
+),
+club_fields AS (
+  SELECT *, {_strip(_text("tile", "span", "description"))} AS title,
+         {_strip(_text("tile", "p", "stock_status_msg"))} AS stock,
+         {_strip("translate(" + _text("tile", "div", "price") + ", '$,', '')")} AS price_text
+  FROM club_tiles
+),
+club_tokens AS (
+  SELECT *, regexp_extract_all(coalesce(title, ''), '[0-9]+"|[A-Z][0-9]+[A-Z]*') AS toks FROM club_fields
+),
+title_offers AS (
+  SELECT page_id, tile_no, channel, brand, page_no, crawled_at, title,
+         (CASE WHEN toks[1] LIKE '%"' THEN replace(toks[1], '"', '') ELSE '' END) ||
+         (CASE WHEN toks[2] LIKE '%"' THEN '' ELSE toks[2] END) AS model,
+         TRY_CAST(price_text AS DECIMAL(18,2)) AS price,
+         CASE WHEN substring(stock, 10) = 'Available' THEN '' ELSE 'Out of Stock' END AS status,
+         false AS clearance
+  FROM club_tokens WHERE len(toks) >= 2
+),
+offers AS (
+  SELECT page_id, tile_no, channel, brand, page_no, crawled_at, model, price, status, clearance,
+         CAST(crawled_at AS DATE) AS crawl_date FROM tile_offers
+  UNION ALL
+  SELECT page_id, tile_no, channel, brand, page_no, crawled_at, model, price, status, clearance,
+         CAST(crawled_at AS DATE) FROM title_offers
+),
+tracked AS (SELECT DISTINCT channel, brand, model FROM tracked_models),
+runs AS (SELECT DISTINCT channel, brand, CAST(crawled_at AS DATE) AS crawl_date FROM listing_pages),
+first_seen AS (
+  SELECT * FROM (
+    SELECT o.*, row_number() OVER (PARTITION BY o.channel, o.brand, o.crawl_date, o.model
+                                   ORDER BY o.crawled_at, o.page_no, o.tile_no, o.page_id) AS rn
+    FROM offers o JOIN tracked t USING (channel, brand, model)) WHERE rn = 1
+),
+reconciled AS (
+  SELECT r.channel, r.brand, r.crawl_date, t.model, f.model IS NOT NULL AS found, f.price, f.status, f.clearance
+  FROM runs r JOIN tracked t USING (channel, brand)
+  LEFT JOIN first_seen f ON f.channel = r.channel AND f.brand = r.brand AND f.crawl_date = r.crawl_date
+                        AND f.model = t.model
+)
+"""
+
+
+def with_offers(body: str) -> str:
+    return "WITH " + OFFERS_CTE + body
+
+
+EXTRACT_TILE_OFFERS_SQL = with_offers("SELECT * FROM tile_offers")
+
+EXTRACT_TITLE_OFFERS_SQL = with_offers("SELECT * FROM title_offers")
+
+RECONCILE_OFFERS_SQL = with_offers("SELECT * FROM reconciled")
+
+STOCK_STATUS_SUMMARY_SQL = with_offers("""
+SELECT channel, brand, crawl_date, count(*) AS n_tracked, count(*) FILTER (WHERE found) AS n_found,
+       count(*) FILTER (WHERE NOT found) AS n_missing,
+       count(*) FILTER (WHERE found AND status <> '') AS n_unavailable,
+       count(*) FILTER (WHERE found AND clearance) AS n_clearance,
+       count(*) FILTER (WHERE found AND price IS NULL) AS n_no_price
+FROM reconciled GROUP BY ALL
+""")
+
+OFFER_PRICE_HISTORY_SQL = with_offers("""
+SELECT channel, brand, model, crawl_date, price,
+       lag(crawl_date) OVER w AS prev_date, lag(price) OVER w AS prev_price,
+       CAST(price - lag(price) OVER w AS DECIMAL(18,2)) AS price_change
+FROM reconciled WHERE found AND price IS NOT NULL
+WINDOW w AS (PARTITION BY channel, brand, model ORDER BY crawl_date)
+""")
+
+UNSEEN_CATALOGUE_MODELS_SQL = with_offers("""
+, nr AS (SELECT channel, brand, count(*) AS n_runs FROM runs GROUP BY ALL)
+SELECT t.channel, t.brand, t.model, CAST(coalesce(nr.n_runs, 0) AS BIGINT) AS n_runs
+FROM tracked t LEFT JOIN nr USING (channel, brand)
+WHERE NOT EXISTS (SELECT 1 FROM reconciled r WHERE r.found AND r.channel = t.channel AND r.brand = t.brand
+                  AND r.model = t.model)
+""")
+
+LATEST_OFFER_STREAM_SQL = with_offers("""
+, matched AS (SELECT o.* FROM offers o JOIN tracked t USING (channel, brand, model))
+SELECT channel, brand, model, crawled_at, price, status, clearance, n_sightings FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel, brand, model ORDER BY crawled_at DESC, page_no, tile_no, page_id) AS rn,
+         count(*) OVER (PARTITION BY channel, brand, model) AS n_sightings
+  FROM matched) WHERE rn = 1
+""")
+
+CRAWL_COVERAGE_SQL = f"""
+WITH p AS (
+  SELECT channel, brand, CAST(crawled_at AS DATE) AS crawl_date, page_no,
+         CASE WHEN channel = 'Bluebox'
+              THEN string_split_regex({_strip(_text("html", "div", "left-side"))}, '\\s+')[3]
+              ELSE string_split_regex({_strip(_text("html", "div", "results"))}, '\\s+')[-1] END AS tok
+  FROM listing_pages
+),
+r AS (
+  SELECT channel, brand, crawl_date,
+         max(CASE WHEN regexp_full_match(tok, '[0-9]+') THEN TRY_CAST(tok AS BIGINT) END) AS n_items,
+         count(DISTINCT page_no) AS pages_seen
+  FROM p GROUP BY ALL
+)
+SELECT channel, brand, crawl_date, n_items,
+       CAST(ceil(n_items / CASE WHEN channel = 'Bluebox' THEN 18 ELSE 24 END) AS BIGINT) AS expected_pages,
+       pages_seen,
+       CASE WHEN n_items IS NOT NULL THEN pages_seen >= ceil(n_items / CASE WHEN channel = 'Bluebox' THEN 18 ELSE 24 END) END
+         AS complete
+FROM r
+"""
+
+DAILY_PRICE_REPORT_SQL = with_offers("""
+, d AS (SELECT max(CAST(crawled_at AS DATE)) AS run_date FROM listing_pages),
+attrs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY channel, brand, model ORDER BY list_ord) AS rn
+                         FROM tracked_models) WHERE rn = 1)
+SELECT d.run_date, CAST(weekofyear(d.run_date) AS INTEGER) AS iso_week, 'TV' AS division, r.channel, r.brand, r.model,
+       a.category, CAST(coalesce(a.model_year, 0) AS INTEGER) AS model_year, a.series, a.size_inch, r.found, r.price,
+       r.status, r.clearance,
+       CAST(row_number() OVER (ORDER BY CASE r.channel WHEN 'Bluebox' THEN 0 WHEN 'Warehouse Club' THEN 1 ELSE 2 END,
+                                        a.list_ord, r.channel, r.brand, r.model) AS BIGINT) AS report_rank
+FROM reconciled r JOIN d ON r.crawl_date = d.run_date
+LEFT JOIN attrs a ON a.channel = r.channel AND a.brand = r.brand AND a.model = r.model
+""")
