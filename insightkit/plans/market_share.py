@@ -336,3 +336,23 @@ def wide_layout(table: DataFrame, name: str, periods: list[str]) -> DataFrame:
     for i, b in enumerate(reversed(bands), start=1):
         order = order.when(F.col(band) == b, i)
     return wide.withColumn("row_order", order.otherwise(len(bands) + 1))
+
+
+def weekly_price_index_series(report: SalesReport) -> DataFrame:
+    """Weekly brand price index of every tracked brand per listed size band and overall, across the whole
+    calendar: unrounded dollar share over unit share times 100, rounded half to even; null when undefined."""
+    band = report.cube.groupBy("week_end", "brand", "size_band").agg(F.sum("dollars").alias("d"),
+                                                                     F.sum("units").alias("u"))
+    total = report.cube.groupBy("week_end", "brand").agg(F.sum("dollars").alias("d"), F.sum("units").alias("u")) \
+        .withColumn("size_band", F.lit(TOTAL))
+    cells = band.unionByName(total)
+    market = cells.groupBy("week_end", "size_band").agg(F.sum("d").alias("md"), F.sum("u").alias("mu"))
+    domain = (report.calendar.select("week_end").crossJoin(report.values("brand", TRACKED_BRANDS))
+              .crossJoin(report.values("size_band", LISTED_SIZE_BANDS + [TOTAL])))
+    dense = densify(cells.filter(F.col("brand").isin(TRACKED_BRANDS)), domain, ["week_end", "brand", "size_band"],
+                    {"d": 0, "u": 0.0}).join(market, ["week_end", "size_band"], "left")
+    ds = F.lit(100.0) * F.try_divide(F.col("d").cast("double"), F.col("md").cast("double"))
+    us = F.lit(100.0) * F.try_divide(F.col("u").cast("double"), F.col("mu").cast("double"))
+    bpi = F.when(us != 0, round_to_long(F.try_divide(ds, us) * F.lit(100.0)))
+    return dense.select("week_end", "brand", "size_band", ds.alias("dollar_share"), us.alias("unit_share"),
+                        bpi.alias("bpi"))

@@ -188,3 +188,7 @@ def run_scaling_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_speedup_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.speedup_by_cluster(_runs(spark, data_dir))
+
+
+def run_return_rate_by_model(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    return rt.model_rate_test(_returns(spark, data_dir), alpha)

@@ -10,14 +10,15 @@ _T = "(1.0 / (1.0 + 0.2316419 * abs(z)))"
 _Q = (f"(0.3989422804014327 * exp(-abs(z) * abs(z) / 2.0) * {_T} * (0.319381530 + {_T} * (-0.356563782 + {_T} * "
       f"(1.781477937 + {_T} * (-1.821255978 + {_T} * 1.330274429)))))")
 
-_TEST_TAIL = f"""
+def _test_tail(keys: str = "grp") -> str:
+    return f"""
 wide AS (
-  SELECT grp,
+  SELECT {keys},
     CAST(coalesce(sum(CASE WHEN cohort = 1 THEN trials END), 0) AS BIGINT) AS n1,
     CAST(coalesce(sum(CASE WHEN cohort = 1 THEN events END), 0) AS BIGINT) AS x1,
     CAST(coalesce(sum(CASE WHEN cohort = 2 THEN trials END), 0) AS BIGINT) AS n2,
     CAST(coalesce(sum(CASE WHEN cohort = 2 THEN events END), 0) AS BIGINT) AS x2
-  FROM rates GROUP BY grp
+  FROM rates GROUP BY {keys}
 ),
 t0 AS (
   SELECT *, CAST(x1 AS DOUBLE) / nullif(CAST(n1 AS DOUBLE), 0) AS p1, CAST(x2 AS DOUBLE) / nullif(CAST(n2 AS DOUBLE), 0) AS p2,
@@ -28,9 +29,12 @@ t1 AS (SELECT *, p_pooled * (1.0 - p_pooled) * (1.0 / nullif(CAST(n1 AS DOUBLE),
 t2 AS (SELECT *, CASE WHEN var > 0 THEN sqrt(var) END AS se FROM t1),
 t3 AS (SELECT *, (p1 - p2) / se AS z FROM t2),
 t4 AS (SELECT *, 2.0 * (CASE WHEN abs(z) >= 0 THEN {_Q} ELSE 1.0 - {_Q} END) AS p_value FROM t3)
-SELECT grp, n1, x1, n2, x2, p1, p2, p_pooled, se, z, p_value, p_value < 0.05 AS reject FROM t4
+SELECT {keys}, n1, x1, n2, x2, p1, p2, p_pooled, se, z, p_value, p_value < 0.05 AS reject FROM t4
 """
 
+
+_TEST_TAIL = _test_tail()
+
 _SUPPORT_RATES = """
 rows_ AS (SELECT *, CASE install_support WHEN 'Y' THEN 1 WHEN 'N' THEN 2 END AS cohort FROM product_returns
           WHERE returns IS NOT NULL AND unit_sales IS NOT NULL),
@@ -313,3 +317,10 @@ SELECT d.run_date, CAST(weekofyear(d.run_date) AS INTEGER) AS iso_week, 'TV' AS
 FROM reconciled r JOIN d ON r.crawl_date = d.run_date
 LEFT JOIN attrs a ON a.channel = r.channel AND a.brand = r.brand AND a.model = r.model
 """)
+
+RETURN_RATE_BY_MODEL_SQL = """WITH
+rows_ AS (SELECT *, CASE install_support WHEN 'Y' THEN 1 WHEN 'N' THEN 2 END AS cohort FROM product_returns
+          WHERE returns IS NOT NULL AND unit_sales IS NOT NULL),
+rates AS (SELECT brand, model, cohort, CAST(-sum(returns) AS BIGINT) AS events,
+                 CAST(sum(unit_sales) AS BIGINT) AS trials FROM rows_ WHERE cohort IS NOT NULL GROUP BY ALL),
+""" + _test_tail("brand, model")

@@ -45,13 +45,22 @@ def cohort_rates(returns: DataFrame, cohort: Column, by_brand: bool = True) -> D
                         F.try_divide(-F.col("r").cast("double"), F.col("n").cast("double")).alias("rate"))
 
 
-def two_proportion_test(rates: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Pooled two-proportion z-test per grp; an absent cohort counts as 0 events in 0 trials."""
-    wide = rates.groupBy("grp").agg(
+def two_proportion_test(rates: DataFrame, alpha: float = 0.05, by: tuple[str, ...] = ("grp",)) -> DataFrame:
+    """Pooled two-proportion z-test per group; an absent cohort counts as 0 events in 0 trials."""
+    wide = rates.groupBy(*by).agg(
         F.coalesce(F.sum(F.when(F.col("cohort") == 1, F.col("trials"))), F.lit(0)).cast("bigint").alias("n1"),
         F.coalesce(F.sum(F.when(F.col("cohort") == 1, F.col("events"))), F.lit(0)).cast("bigint").alias("x1"),
         F.coalesce(F.sum(F.when(F.col("cohort") == 2, F.col("trials"))), F.lit(0)).cast("bigint").alias("n2"),
         F.coalesce(F.sum(F.when(F.col("cohort") == 2, F.col("events"))), F.lit(0)).cast("bigint").alias("x2"),
     )
     cols = two_proportion_columns("x1", "n1", "x2", "n2", alpha)
-    return wide.select("grp", "n1", "x1", "n2", "x2", *[c.alias(n) for n, c in cols.items()])
+    return wide.select(*by, "n1", "x1", "n2", "x2", *[c.alias(n) for n, c in cols.items()])
+
+
+def model_rate_test(returns: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The installation-support test per (brand, model): which models' return rates differ by cohort."""
+    rows = (returns.filter(F.col("returns").isNotNull() & F.col("unit_sales").isNotNull())
+            .withColumn("cohort", support_cohort()).filter(F.col("cohort").isNotNull()))
+    rates = rows.groupBy("brand", "model", "cohort").agg(
+        (-F.sum("returns")).cast("bigint").alias("events"), F.sum("unit_sales").cast("bigint").alias("trials"))
+    return two_proportion_test(rates, alpha, by=("brand", "model"))

@@ -168,3 +168,7 @@ def run_weekly_brief_report(spark: SparkSession, data_dir: str, run_date: dt.dat
     brief = wb.WeeklyBrief(ms.SalesReport(ms.load_clean_sales(spark, data_dir)), report_week)
     tables = weekly_brief_tables(brief, read_table(spark, data_dir, "brand_targets"))
     return publish_tables(spark, tables, job_output_path(spark, data_dir, "weekly_brief"), run_date)
+
+
+def run_weekly_price_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ms.weekly_price_index_series(_report(spark, data_dir))

@@ -361,3 +361,18 @@ tg AS (SELECT brand, CASE WHEN display_size = '55' THEN '55-58' ELSE display_siz
 SELECT r.*, CAST(t.target_index AS INTEGER) AS target_index
 FROM rows_ r LEFT JOIN tg t USING (brand, size_band)
 """)
+
+WEEKLY_PRICE_INDEX_SERIES_SQL = with_sales("""
+, cells AS (SELECT week_end, brand, size_band, sum(dollars) AS d, sum(units) AS u FROM clean GROUP BY ALL
+            UNION ALL SELECT week_end, brand, 'Total', sum(dollars), sum(units) FROM clean GROUP BY week_end, brand),
+market AS (SELECT week_end, size_band, sum(d) AS md, sum(u) AS mu FROM cells GROUP BY ALL),
+s AS (
+  SELECT c.week_end, t.brand, b.size_band,
+         100.0 * (CAST(coalesce(x.d, 0) AS DOUBLE) / CAST(nullif(m.md, 0) AS DOUBLE)) AS dollar_share,
+         100.0 * (CAST(coalesce(x.u, 0) AS DOUBLE) / CAST(nullif(m.mu, 0) AS DOUBLE)) AS unit_share
+  FROM week_calendar c CROSS JOIN tracked t CROSS JOIN report_bands b
+  LEFT JOIN cells x ON x.week_end = c.week_end AND x.brand = t.brand AND x.size_band = b.size_band
+  LEFT JOIN market m ON m.week_end = c.week_end AND m.size_band = b.size_band
+)
+SELECT *, CAST(CASE WHEN unit_share <> 0 THEN round_even(dollar_share / unit_share * 100.0, 0) END AS BIGINT) AS bpi FROM s
+""")

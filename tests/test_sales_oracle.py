@@ -18,6 +18,7 @@ CASES = [
     ("volume_table", jobs.run_volume_table, sql.VOLUME_TABLE_SQL),
     ("average_selling_price", jobs.run_average_selling_price, sql.AVERAGE_SELLING_PRICE_SQL),
     ("weekly_brand_share_series", jobs.run_weekly_brand_share_series, sql.WEEKLY_BRAND_SHARE_SERIES_SQL),
+    ("weekly_price_index_series", jobs.run_weekly_price_index_series, sql.WEEKLY_PRICE_INDEX_SERIES_SQL),
     ("outlet_rollup", jobs.run_outlet_rollup, sql.OUTLET_ROLLUP_SQL),
     ("weekly_snapshot", jobs.run_weekly_snapshot, sql.WEEKLY_SNAPSHOT_SQL),
     ("sales_growth", jobs.run_sales_growth, sql.SALES_GROWTH_SQL),
