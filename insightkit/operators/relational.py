@@ -130,3 +130,13 @@ def contiguous_chunks(df: DataFrame, order: Sequence[str], n_chunks: int = 25, o
     return (numbered.crossJoin(F.broadcast(total))
                     .withColumn(out, chunk.cast("int"))
                     .drop("_ord", "_total"))
+
+
+def group_mean(df: DataFrame, by: Sequence[str], value: str, out: str = "group_mean") -> DataFrame:
+    """Puts the mean of ``value`` within each group on every row. Apply to aggregated rows only."""
+    return df.withColumn(out, F.avg(value).over(Window.partitionBy(*by)))
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a stated order (a top-n, so only ``n`` rows per task travel)."""
+    return df.orderBy(*order).limit(n)
