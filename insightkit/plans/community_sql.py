@@ -56,7 +56,7 @@ gazetteer AS (
   WHERE rn = 1
 ),
 sums AS (
-  SELECT a.author, g.place_name, g.state_name, sum(a.n_posts) AS n_posts
+  SELECT a.author, g.place_name, g.state_name, CAST(sum(a.n_posts) AS BIGINT) AS n_posts
   FROM activity a JOIN gazetteer g ON g.level = 'local' AND g.subreddit = a.community GROUP BY ALL
 ),
 candidates AS (
@@ -70,11 +70,11 @@ ties AS (
   FROM candidates GROUP BY author
 ),
 state_posts AS (
-  SELECT a.author, g.state_name, sum(a.n_posts) AS state_posts
+  SELECT a.author, g.state_name, CAST(sum(a.n_posts) AS BIGINT) AS state_posts
   FROM activity a JOIN gazetteer g ON g.level = 'state' AND g.subreddit = a.community GROUP BY ALL
 ),
 scored AS (
-  SELECT c.*, coalesce(s.state_posts, 0) AS sp FROM candidates c
+  SELECT c.*, CAST(coalesce(s.state_posts, 0) AS BIGINT) AS sp FROM candidates c
   JOIN ties t ON t.author = c.author AND t.tie_class = 'out-of-state'
   LEFT JOIN state_posts s ON s.author = c.author AND s.state_name = c.state_name
 ),

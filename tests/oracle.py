@@ -49,6 +49,15 @@ def rows_of_spark(df, digits: int):
     return cols, [tuple(_norm(r[c], digits) for c in cols) for r in df.collect()]
 
 
+# DuckDB result types and the Spark type each must equal.
+DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+                 "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "VARCHAR[]": "array<string>"}
+
+
+def sql_types(con, sql: str) -> list[tuple[str, str]]:
+    return [(r[0], DUCK_TO_SPARK.get(r[1], r[1].lower())) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
+
+
 def rows_of_sql(con, sql: str, cols, digits: int):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
@@ -89,6 +98,8 @@ def assert_matches(df, data_dir: str, sql: str, digits: int = 9, limit: int = 8,
     con = duck(data_dir)
     want, names = rows_of_sql(con, sql, cols, digits)
     assert sorted(names) == sorted(cols), f"columns differ: job {cols} sql {names}"
+    job_types = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    assert job_types == sql_types(con, sql), f"types differ: job {job_types} sql {sql_types(con, sql)}"
     cg, cw = Counter(got), Counter(want)
     only_job = list((cg - cw).elements())
     only_sql = list((cw - cg).elements())
