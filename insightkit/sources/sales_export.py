@@ -81,11 +81,10 @@ def write_clean_sales(clean: DataFrame, path: str) -> None:
     Range partitioning on (week_end, line_no) keeps each task to a few weeks, so the file count stays near
     the task count, and splits a busy week over several tasks instead of one.
     """
-    spark = clean.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (clean.repartitionByRange(parts, "week_end", "line_no")
-          .write.mode("overwrite").partitionBy("week_end").parquet(path))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("week_end").parquet(path))
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

@@ -23,8 +23,8 @@ def job_output_path(spark: SparkSession, data_dir: str, job: str) -> str:
 def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
     """Writes ``df`` partitioned by ``keys`` with dynamic partition overwrite: partitions present in ``df``
     are replaced, other partitions stay."""
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(*keys).format(fmt).save(path)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*keys).format(fmt).save(path))
 
 
 def write_dated(df: DataFrame, path: str, run_date: dt.date | str) -> None:
