@@ -11,12 +11,31 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when ``dim`` holds at most ``max_rows`` rows, else ``dim`` unchanged.
+# Plan size estimate below which a dimension is broadcast without counting it; for file scans the estimate is
+# the size of the files read, an upper bound of what a filter or projection over them returns.
+BROADCAST_MAX_ESTIMATE = 8 * 1024 * 1024
 
-    The check runs a count over the dimension only (a small table by intent), stopping after ``max_rows + 1``
-    rows, so an unexpectedly large dimension falls back to a shuffle join instead of exhausting memory.
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df``; None when it cannot be read."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_estimate: int = BROADCAST_MAX_ESTIMATE) -> DataFrame:
+    """``broadcast(dim)`` when ``dim`` is provably small, else ``dim`` unchanged.
+
+    A dimension whose plan estimate is already below ``max_estimate`` is broadcast at once. Otherwise (derived
+    or materialised tables, whose estimates are not bounds) a count over the dimension only, stopping after
+    ``max_rows + 1`` rows, decides, so an unexpectedly large dimension falls back to a shuffle join instead of
+    exhausting memory.
     """
+    est = estimated_bytes(dim)
+    if est is not None and est <= max_estimate:
+        return F.broadcast(dim)
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim
 

@@ -9,6 +9,8 @@ broadcast behind a size check, and windows run per author over at most one row p
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -227,18 +229,37 @@ class HomeLocation:
     """The home-location pipeline over one set of exports and one gazetteer.
 
     Activity, gazetteer, candidates and tie labels are each read by several later steps, so each is
-    materialised once with a reliable checkpoint instead of being recomputed from the exports per branch.
+    materialised once, on first use, with a reliable checkpoint instead of being recomputed per branch.
     """
 
     def __init__(self, posts: DataFrame, places: DataFrame, cutoff: str = DEFAULT_CUTOFF, materialize: bool = True):
-        keep = cut_lineage if materialize else (lambda df: df)
+        self._keep = cut_lineage if materialize else (lambda df: df)
         self.clean = clean_posts(posts, cutoff)
-        self.activity = keep(author_activity(self.clean))
-        self.gazetteer = keep(gazetteer_split(places))
-        self.candidates = keep(top_places(self.activity, self.gazetteer))
-        self.ties = keep(classify_ties(self.candidates))
-        self.resolved = resolve_home(self.candidates, self.ties, self.activity, self.gazetteer)
-        self.report = home_location_report(self.candidates, self.ties, self.resolved)
+        self.places = places
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        return self._keep(author_activity(self.clean))
+
+    @cached_property
+    def gazetteer(self) -> DataFrame:
+        return self._keep(gazetteer_split(self.places))
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return self._keep(top_places(self.activity, self.gazetteer))
+
+    @cached_property
+    def ties(self) -> DataFrame:
+        return self._keep(classify_ties(self.candidates))
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return resolve_home(self.candidates, self.ties, self.activity, self.gazetteer)
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return home_location_report(self.candidates, self.ties, self.resolved)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> "HomeLocation":

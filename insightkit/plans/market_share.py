@@ -9,6 +9,8 @@ at most four weeks plus one 52-week block.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,18 +95,30 @@ class SalesReport:
     """Shared intermediate tables of one market-share run: cleaned lines, weekly cube, calendar and bridge.
 
     The weekly cube (bounded by weeks x listed dimension values), the calendar, the period bridge and the
-    period cube are each materialised once with a reliable checkpoint, so the report tables built on them
-    never rescan the export and every later plan starts from a small stored table.
+    period cube are each materialised once, on first use, with a reliable checkpoint, so the report tables
+    built on them never rescan the export and every later plan starts from a small stored table.
     """
 
     def __init__(self, clean: DataFrame, materialize: bool = True):
         self.spark = clean.sparkSession
         self.clean = clean
-        keep = cut_lineage if materialize else (lambda df: df)
-        self.cube = keep(weekly_cube(clean))
-        self.calendar = keep(week_calendar(self.cube))
-        self.periods = keep(reporting_periods(self.calendar))
-        self.by_period = keep(period_cube(self.cube, self.periods))
+        self._keep = cut_lineage if materialize else (lambda df: df)
+
+    @cached_property
+    def cube(self) -> DataFrame:
+        return self._keep(weekly_cube(self.clean))
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return self._keep(week_calendar(self.cube))
+
+    @cached_property
+    def periods(self) -> DataFrame:
+        return self._keep(reporting_periods(self.calendar))
+
+    @cached_property
+    def by_period(self) -> DataFrame:
+        return self._keep(period_cube(self.cube, self.periods))
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "SalesReport":
