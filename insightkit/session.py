@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.insightkit.outputDir"
@@ -44,9 +45,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder; survives executor loss."""
+    """Reliable checkpoint into the shared checkpoint folder; survives executor loss.
+
+    The input is cached while it is checkpointed: an eager checkpoint runs one job to compute the rows and a
+    second to write them, and without the cache the second job would compute them again. The cache is released
+    once the checkpoint files exist.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist(blocking=False)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
