@@ -16,7 +16,7 @@ from insightkit.plans import property as pr
 from insightkit.plans import returns as rt
 from insightkit.session import cut_lineage
 from insightkit.sources.sinks import job_output_path, write_dated, write_partitioned
-from insightkit.sources.tables import read_table
+from insightkit.sources.tables import path_exists, read_table
 
 
 def _pages(spark, data_dir):
@@ -114,10 +114,16 @@ def run_transaction_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies change and delete records; the current table is written keyed by transaction_id."""
-    current = pr.apply_changes(pr.with_table_order(_records(spark, data_dir)))
+    """Merges the records into the current table keyed by transaction_id (built from scratch the first time):
+    deletes remove rows, changes replace them, and a rerun with the same input changes nothing. The merged
+    table is checkpointed before it replaces the files it was read from."""
+    records = pr.with_table_order(_records(spark, data_dir))
     path = job_output_path(spark, data_dir, "current_transactions")
-    current.write.mode("overwrite").parquet(path)
+    if path_exists(spark, path):
+        current = pr.merge_current(spark.read.parquet(path), records)
+    else:
+        current = pr.apply_changes(records)
+    cut_lineage(current).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -126,7 +132,10 @@ def run_location_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.property_features(pr.screen_transactions(_records(spark, data_dir)))
+    """Feature rows, persisted as a table partitioned by segment for reuse by later runs."""
+    path = job_output_path(spark, data_dir, "property_features")
+    write_partitioned(pr.property_features(pr.screen_transactions(_records(spark, data_dir))), path, ["segment"])
+    return spark.read.parquet(path).select(*pr.FEATURE_COLUMNS)
 
 
 def run_nested_samples(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:

@@ -80,17 +80,26 @@ def apply_changes(records: DataFrame, order: str = "_ord") -> DataFrame:
 
 
 def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merges a batch of records into a current table keyed by transaction_id: existing rows come before the
-    batch in order, then the same rules apply. Merging the same batch again changes nothing."""
-    cols = [c for c in current.columns]
-    old = current.select(*cols, F.struct(F.lit(0).alias("b"), F.lit("").alias("f"), F.lit(0).cast("long").alias("r"))
-                         .alias("_ord"))
+    """Merges a batch of records into a current table keyed by transaction_id.
+
+    For the transactions the batch touches, current rows that the batch repeats exactly are dropped (the batch
+    copy carries the position), the remaining current rows come before the batch, and the same rules apply.
+    Merging the same batch again therefore changes nothing.
+    """
+    cols = list(current.columns)
     new = batch if "_ord" in batch.columns else with_table_order(batch)
     new = new.select(*cols, F.struct(F.lit(1).alias("b"), F.col("_ord.f").alias("f"), F.col("_ord.r").alias("r"))
                      .alias("_ord"))
     touched = new.select("transaction_id").distinct()
     untouched = current.join(touched, "transaction_id", "left_anti")
-    merged = apply_changes(old.join(touched, "transaction_id", "left_semi").unionByName(new))
+    seen = new.select(*[F.col(c).alias(f"_n_{c}") for c in cols]).distinct()
+    same = F.col("transaction_id") == F.col("_n_transaction_id")
+    for c in cols[1:]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_n_{c}"))
+    kept_old = (current.join(touched, "transaction_id", "left_semi").join(seen, same, "left_anti")
+                .select(*cols, F.struct(F.lit(0).alias("b"), F.lit("").alias("f"), F.lit(0).cast("long").alias("r"))
+                        .alias("_ord")))
+    merged = apply_changes(kept_old.unionByName(new))
     return untouched.unionByName(merged.select(*cols))
 
 

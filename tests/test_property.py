@@ -47,6 +47,33 @@ def test_merge_current_is_idempotent(spark):
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
 
 
+def test_merge_keeps_last_differing_change_on_rerun(spark):
+    # Made-up records: one transaction added and changed twice, one added then deleted, one only added.
+    base = ("x", None, None, None, None, "T", "D", "A", "A", "A")
+    rows = [
+        ("{T1}", 100, dt.datetime(2020, 1, 1), "AB1 1AA", "T", "N", "F", "1", None, None, None, "KINGSMERE", *base[5:8], "A"),
+        ("{T1}", 110, dt.datetime(2020, 1, 1), "AB1 1AA", "T", "N", "F", "1", None, None, None, "KINGSMERE", *base[5:8], "C"),
+        ("{T1}", 120, dt.datetime(2020, 1, 1), "AB1 1AA", "T", "N", "F", "1", None, None, None, "KINGSMERE", *base[5:8], "C"),
+        ("{T2}", 200, dt.datetime(2020, 2, 1), "AB1 1AB", "S", "N", "F", "2", None, None, None, "KINGSMERE", *base[5:8], "A"),
+        ("{T2}", 200, dt.datetime(2020, 2, 1), "AB1 1AB", "S", "N", "F", "2", None, None, None, "KINGSMERE", *base[5:8], "D"),
+        ("{T3}", 300, dt.datetime(2020, 3, 1), "AB1 1AC", "D", "Y", "L", "3", None, None, None, "DUNHOLT", *base[5:8], "A"),
+    ]
+    records = spark.createDataFrame(rows, SCHEMAS["property_sales"]).withColumn(
+        "_ord", F.struct(F.lit("f").alias("f"), F.monotonically_increasing_id().alias("r")))
+    records = records.coalesce(1)
+    first = pr.apply_changes(records)
+    assert {(r.transaction_id, r.price) for r in first.collect()} == {("{T1}", 120), ("{T3}", 300)}
+    again = pr.merge_current(first, records)
+    assert {(r.transaction_id, r.price) for r in again.collect()} == {("{T1}", 120), ("{T3}", 300)}
+
+
+def test_current_transactions_rerun_changes_nothing(spark, scratch_dir):
+    spark.conf.set("spark.insightkit.outputDir", scratch_dir)
+    first = sorted(map(tuple, jobs.run_current_transactions(spark, data_dir("sf0.01")).collect()), key=str)
+    second = sorted(map(tuple, jobs.run_current_transactions(spark, data_dir("sf0.01")).collect()), key=str)
+    assert first == second
+
+
 def test_samples_and_splits_laws(spark):
     feats = jobs.run_property_features(spark, data_dir("sf0.1"))
     s = pr.nested_samples(feats).join(pr.train_test_split(feats), ["transaction_id", "segment"])
