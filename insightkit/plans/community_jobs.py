@@ -31,8 +31,8 @@ def run_posts_ingest(spark: SparkSession, data_dir: str, cutoff: str = cm.DEFAUL
     by community, and returns the written posts."""
     posts = _posts(spark, data_dir)
     root = job_output_path(spark, data_dir, "posts")
-    write_partitioned(cm.clean_posts(posts, cutoff), f"{root}/kept", ["community"])
-    write_partitioned(cm.dropped_posts(posts, cutoff), f"{root}/dropped", ["drop_reason"])
+    write_partitioned(cm.clean_posts(posts, cutoff), f"{root}/kept", ["community"], cluster_by=["post_id"])
+    write_partitioned(cm.dropped_posts(posts, cutoff), f"{root}/dropped", ["drop_reason"], cluster_by=["post_id"])
     return spark.read.parquet(f"{root}/kept").select(*cm.POST_COLUMNS)
 
 
@@ -44,7 +44,7 @@ def run_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity per (community, author), also written partitioned by community."""
     activity = cm.author_activity(cm.clean_posts(_posts(spark, data_dir)))
     path = job_output_path(spark, data_dir, "author_activity")
-    write_partitioned(activity, path, ["community"])
+    write_partitioned(activity, path, ["community"], cluster_by=["author"])
     return spark.read.parquet(path).select("community", "author", "n_posts", "modal_subreddit",
                                            "modal_subreddit_id")
 

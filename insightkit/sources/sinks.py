@@ -20,9 +20,18 @@ def job_output_path(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{output_root(spark)}/{dataset_tag(data_dir)}/{job}"
 
 
-def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
+                      cluster_by: list[str] | None = None) -> None:
     """Writes ``df`` partitioned by ``keys`` with dynamic partition overwrite: partitions present in ``df``
-    are replaced, other partitions stay."""
+    are replaced, other partitions stay.
+
+    With ``cluster_by``, rows are first range-partitioned on (keys, cluster_by): each task then holds a few
+    contiguous partition values, so the file count stays near the task count, and a very large partition value
+    is split over several tasks instead of landing in one.
+    """
+    if cluster_by:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(parts, *keys, *cluster_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys).format(fmt).save(path))
 

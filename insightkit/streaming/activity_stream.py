@@ -16,6 +16,8 @@ from insightkit.sources.sinks import job_output_path
 from insightkit.sources.tables import read_stream
 from insightkit.streaming.upsert import read_upserted, upsert_batch
 
+# Layout version of the stream's table and checkpoint; a new version starts from a fresh checkpoint.
+STATE_VERSION = 2
 KEYS = ["community", "author"]
 
 
@@ -30,7 +32,7 @@ def start_activity_stream(spark: SparkSession, data_dir: str, table_path: str, c
                           max_files_per_trigger: int | None = None, available_now: bool = True):
     lines = read_stream(spark, data_dir, "forum_posts", max_files_per_trigger)
     writer = (activity_counts(lines).writeStream.outputMode("update")
-              .foreachBatch(lambda batch, _: upsert_batch(batch, table_path, KEYS))
+              .foreachBatch(lambda batch, _: upsert_batch(batch, table_path, KEYS, partition_by=["community"]))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -38,7 +40,7 @@ def start_activity_stream(spark: SparkSession, data_dir: str, table_path: str, c
 
 def run_activity_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processes every available export line through the stream, then returns the activity table."""
-    root = job_output_path(spark, data_dir, "activity_stream")
+    root = f"{job_output_path(spark, data_dir, 'activity_stream')}/v{STATE_VERSION}"
     query = start_activity_stream(spark, data_dir, f"{root}/table", f"{root}/_checkpoint")
     query.awaitTermination()
     return read_upserted(spark, f"{root}/table").select("community", "author", "n_posts", "last_retrieved")

@@ -16,6 +16,8 @@ from insightkit.sources.sinks import job_output_path
 from insightkit.sources.tables import read_stream, read_table
 from insightkit.streaming.upsert import read_upserted, upsert_batch
 
+# Layout version of the stream's table and checkpoint; a new version starts from a fresh checkpoint.
+STATE_VERSION = 2
 KEYS = ["channel", "brand", "model"]
 
 
@@ -39,7 +41,7 @@ def start_offer_stream(spark: SparkSession, data_dir: str, table_path: str, chec
     pages = read_stream(spark, data_dir, "listing_pages", max_files_per_trigger)
     catalogue = read_table(spark, data_dir, "tracked_models")
     writer = (flatten(latest_offers(all_offers(pages), catalogue)).writeStream.outputMode("update")
-              .foreachBatch(lambda batch, _: upsert_batch(batch, table_path, KEYS))
+              .foreachBatch(lambda batch, _: upsert_batch(batch, table_path, KEYS, partition_by=["channel", "brand"]))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -47,7 +49,7 @@ def start_offer_stream(spark: SparkSession, data_dir: str, table_path: str, chec
 
 def run_latest_offer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams every stored page, then returns the current price-and-status table."""
-    root = job_output_path(spark, data_dir, "latest_offer_stream")
+    root = f"{job_output_path(spark, data_dir, 'latest_offer_stream')}/v{STATE_VERSION}"
     query = start_offer_stream(spark, data_dir, f"{root}/table", f"{root}/_checkpoint")
     query.awaitTermination()
     return read_upserted(spark, f"{root}/table").select(*KEYS, "crawled_at", "price", "status", "clearance",

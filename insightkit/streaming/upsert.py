@@ -1,15 +1,16 @@
 """Keyed upsert of streaming aggregates into a Parquet table, one micro-batch at a time.
 
 Streaming aggregations in update mode emit the complete new value of every key a batch touched, so writing
-them is idempotent: replaying a batch after a failure rewrites the same rows. The table is split into hash
-buckets (a partition column), and a batch rewrites only the buckets it touched, with dynamic partition
-overwrite. The merged buckets are checkpointed before the overwrite, because the files being replaced are
-also the files being read.
+them is idempotent: replaying a batch after a failure rewrites the same rows. The table is partitioned by
+columns that follow how data arrives (a community's export, a retailer and brand's crawl), or else by hash
+buckets, and a batch rewrites only the partitions it touched, with dynamic partition overwrite. The merged
+partitions are checkpointed before the overwrite, because the files being replaced are also being read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +20,49 @@ from insightkit.sources.sinks import write_partitioned
 from insightkit.sources.tables import path_exists
 
 BUCKET = "_bucket"
+# Above this many touched partitions the old rows are selected by a semi-join instead of a literal predicate.
+MAX_LITERAL_PARTITIONS = 500
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = 16) -> None:
+def _touched_filter(old: DataFrame, touched: list, parts: Sequence[str]) -> DataFrame:
+    """Old rows in the touched partitions; a literal predicate so Spark prunes partition folders."""
+    conds = [reduce(lambda a, b: a & b, [F.col(p).eqNullSafe(F.lit(row[p])) for p in parts]) for row in touched]
+    return old.filter(reduce(lambda a, b: a | b, conds))
+
+
+def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] | None = None,
+                 buckets: int = 64) -> None:
     """Replaces the rows of ``path`` whose keys occur in ``batch`` and adds the new keys."""
     spark = batch.sparkSession
-    rows = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    if partition_by:
+        rows, parts = batch, list(partition_by)
+    else:
+        rows, parts = batch.withColumn(BUCKET, bucket_of(keys, buckets)), [BUCKET]
+    touched_df = rows.select(*parts).distinct()
+    touched = touched_df.limit(MAX_LITERAL_PARTITIONS + 1).collect()
     if not touched:
         return
     if path_exists(spark, path):
-        old = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-        merged = old.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
+        old = spark.read.parquet(path)
+        if len(touched) <= MAX_LITERAL_PARTITIONS:
+            old = _touched_filter(old, touched, parts)
+        else:
+            old = old.join(touched_df, parts, "left_semi")
+        merged = old.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows.select(*old.columns))
+        clustered = cut_lineage(merged.repartitionByRange(_n_parts(spark), *parts, *keys))
     else:
-        merged = rows
-    write_partitioned(cut_lineage(merged), path, [BUCKET])
+        clustered = rows.repartitionByRange(_n_parts(spark), *parts, *keys)
+    write_partitioned(clustered, path, parts)
+
+
+def _n_parts(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def read_upserted(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    df = spark.read.parquet(path)
+    return df.drop(BUCKET) if BUCKET in df.columns else df
