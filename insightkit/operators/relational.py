@@ -7,6 +7,7 @@ an unbounded group of fact rows.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +29,15 @@ def literal_table(spark: SparkSession, column: str, values: Sequence, dtype: str
     return df if order_column else df.drop("_pos")
 
 
+def value_grid(spark: SparkSession, columns: dict[str, Sequence], types: dict[str, str] | None = None) -> DataFrame:
+    """Every combination of the listed values, built on the driver from the lists themselves (small by
+    construction: listed brands, bands, measures and periods), as one single-partition broadcast table."""
+    types = types or {}
+    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in columns)
+    rows = list(itertools.product(*columns.values()))
+    return F.broadcast(spark.createDataFrame(rows, schema).coalesce(1))
+
+
 def literal_values(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
     """One-column table of listed text values in a single partition, marked for broadcast, so cross joins
     with it are broadcast nested-loop joins instead of cartesian products over many partitions."""
@@ -79,17 +89,15 @@ def ratio_to_total(value: Column | str, by: Sequence[str], scale: float = 100.0)
 def min_max_scale(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "scaled") -> DataFrame:
     """``(x - min) / (max - min)`` over the whole table or per group; null when max equals min.
 
-    The global form joins a one-row aggregate instead of using an unpartitioned window.
+    The global form reads the two bounds once as literals instead of using an unpartitioned window.
     """
     if by:
         w = Window.partitionBy(*by)
         lo, hi = F.min(value).over(w), F.max(value).over(w)
         return df.withColumn(out, F.when(hi != lo, (F.col(value) - lo) / (hi - lo)))
-    bounds = df.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    return (df.crossJoin(F.broadcast(bounds))
-              .withColumn(out, F.when(F.col("_hi") != F.col("_lo"),
-                                      (F.col(value) - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))))
-              .drop("_lo", "_hi"))
+    bounds = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
+    lo, hi = F.lit(bounds["lo"]).cast("double"), F.lit(bounds["hi"]).cast("double")
+    return df.withColumn(out, F.when(hi != lo, (F.col(value) - lo) / (hi - lo)))
 
 
 def flag_repeated(df: DataFrame, key: Sequence[str], out: str = "is_repeated") -> DataFrame:
@@ -124,12 +132,12 @@ def contiguous_chunks(df: DataFrame, order: Sequence[str], n_chunks: int = 25, o
     """Cuts rows into ``n_chunks`` contiguous runs of ``N // n_chunks`` rows in ``order``; the last chunk
     takes the remainder (unlike ``ntile``, which spreads it)."""
     numbered = global_ordinal(df, order, "_ord")
-    total = numbered.agg(F.count(F.lit(1)).alias("_total"))
-    size = F.floor(F.col("_total") / F.lit(n_chunks))
-    chunk = F.when(size == 0, F.col("_ord")).otherwise(F.least(F.floor(F.col("_ord") / size), F.lit(n_chunks - 1)))
-    return (numbered.crossJoin(F.broadcast(total))
-                    .withColumn(out, chunk.cast("int"))
-                    .drop("_ord", "_total"))
+    size = numbered.count() // n_chunks
+    if size == 0:
+        chunk = F.col("_ord")
+    else:
+        chunk = F.least(F.floor(F.col("_ord") / F.lit(size)), F.lit(n_chunks - 1))
+    return numbered.withColumn(out, chunk.cast("int")).drop("_ord")
 
 
 def group_mean(df: DataFrame, by: Sequence[str], value: str, out: str = "group_mean") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from insightkit.functions.dates import iso_week, report_week
 from insightkit.functions.numbers import MONEY_TYPE, clamp_min, round_even, round_to_long
-from insightkit.operators.relational import densify, literal_values
+from insightkit.operators.relational import densify, literal_values, value_grid
 from insightkit.session import cut_lineage
 from insightkit.sources.sales_export import clean_sales
 from insightkit.sources.tables import read_table
@@ -127,6 +127,24 @@ class SalesReport:
     def period_list(self) -> DataFrame:
         return self.periods.select("period").distinct()
 
+    @cached_property
+    def period_labels(self) -> list[str]:
+        """The reporting period labels (at most five), read once as metadata."""
+        return sorted(r.period for r in self.period_list().collect())
+
+    @cached_property
+    def week_list(self) -> list:
+        """Every calendar week (one value per week of the export), read once as metadata."""
+        return [r.week_end for r in self.calendar.select("week_end").orderBy("week_end").collect()]
+
+    def grid(self, **columns) -> DataFrame:
+        """Every period combined with the listed values."""
+        return value_grid(self.spark, {"period": self.period_labels, **columns})
+
+    def week_grid(self, **columns) -> DataFrame:
+        """Every calendar week combined with the listed values."""
+        return value_grid(self.spark, {"week_end": self.week_list, **columns}, {"week_end": "date"})
+
     def values(self, column: str, values: list[str]) -> DataFrame:
         return literal_values(self.spark, column, values)
 
@@ -157,9 +175,7 @@ def industry_size_mix(report: SalesReport) -> DataFrame:
     totals = band_long.groupBy("period", "measure").agg(F.sum("value").alias("den"))
     total_rows = totals.select("period", "measure", F.lit(TOTAL).alias("size_band"), F.col("den").alias("num"))
     listed = band_long.select("period", "measure", "size_band", F.col("value").alias("num"))
-    domain = (report.period_list()
-              .crossJoin(report.values("measure", ["dollars", "units"]))
-              .crossJoin(report.values("size_band", LISTED_SIZE_BANDS + [TOTAL])))
+    domain = report.grid(measure=["dollars", "units"], size_band=LISTED_SIZE_BANDS + [TOTAL])
     cells = densify(listed.unionByName(total_rows), domain, ["period", "measure", "size_band"], {"num": 0})
     return (cells.join(F.broadcast(totals), ["period", "measure"], "left")
             .select("period", "measure", "size_band",
@@ -187,10 +203,7 @@ def brand_share(report: SalesReport, by_period: DataFrame, measures: list[str])
     long, market = _brand_band_cells(by_period, measures)
     tracked = long.filter(F.col("brand").isin(TRACKED_BRANDS)).select(
         "period", "brand", "size_band", "measure", F.col("value").alias("num"))
-    domain = (report.period_list()
-              .crossJoin(report.values("measure", measures))
-              .crossJoin(report.values("brand", TRACKED_BRANDS))
-              .crossJoin(report.values("size_band", LISTED_SIZE_BANDS + [TOTAL])))
+    domain = report.grid(measure=measures, brand=TRACKED_BRANDS, size_band=LISTED_SIZE_BANDS + [TOTAL])
     cells = densify(tracked, domain, ["period", "measure", "brand", "size_band"], {"num": 0})
     return (cells.join(market, ["period", "size_band", "measure"], "left")
             .select("period", "measure", "brand", "size_band", _share(F.col("num"), F.col("den")).alias("share_pct")))
@@ -221,9 +234,7 @@ def price_band_share(report: SalesReport) -> DataFrame:
     brands = (cells.filter(F.col("brand").isin(TRACKED_BRANDS))
               .select("period", F.col("brand").alias("entity"), "price_band", F.col("dollars").alias("num")))
     entities = [INDUSTRY] + TRACKED_BRANDS
-    domain = (report.period_list()
-              .crossJoin(report.values("entity", entities))
-              .crossJoin(report.values("price_band", LISTED_PRICE_BANDS + [PREMIUM_ROLLUP])))
+    domain = report.grid(entity=entities, price_band=LISTED_PRICE_BANDS + [PREMIUM_ROLLUP])
     brand_cells = (densify(brands, domain.filter(F.col("entity") != INDUSTRY), ["period", "entity", "price_band"],
                            {"num": 0})
                    .join(market, ["period", "price_band"], "left"))
@@ -261,9 +272,7 @@ def volume_table(report: SalesReport) -> DataFrame:
     cells = brands.unionByName(industry)
     totals = cells.groupBy("period", "entity").agg(F.sum("dollars").alias("dollars"), F.sum("units").alias("units")) \
         .withColumn("size_band", F.lit(TOTAL))
-    domain = (report.period_list()
-              .crossJoin(report.values("entity", [INDUSTRY] + TRACKED_BRANDS))
-              .crossJoin(report.values("size_band", LISTED_SIZE_BANDS + [TOTAL])))
+    domain = report.grid(entity=[INDUSTRY] + TRACKED_BRANDS, size_band=LISTED_SIZE_BANDS + [TOTAL])
     dense = densify(cells.unionByName(totals), domain, ["period", "entity", "size_band"],
                     {"dollars": 0, "units": 0.0})
     return dense.select("period", "entity", "size_band", F.col("dollars").cast(MONEY_TYPE).alias("dollars"),
@@ -283,7 +292,7 @@ def weekly_brand_share_series(report: SalesReport) -> DataFrame:
                                                                F.sum("units").alias("units"))
     market = week_brand.groupBy("week_end").agg(F.sum("dollars").alias("all_dollars"),
                                                 F.sum("units").alias("all_units"))
-    domain = report.calendar.select("week_end").crossJoin(report.values("brand", TRACKED_BRANDS))
+    domain = report.week_grid(brand=TRACKED_BRANDS)
     cells = densify(week_brand.filter(F.col("brand").isin(TRACKED_BRANDS)), domain, ["week_end", "brand"],
                     {"dollars": 0, "units": 0.0})
     share = lambda n, d: F.lit(100.0) * F.try_divide(F.col(n).cast("double"), F.col(d).cast("double"))
@@ -361,8 +370,7 @@ def weekly_price_index_series(report: SalesReport) -> DataFrame:
         .withColumn("size_band", F.lit(TOTAL))
     cells = band.unionByName(total)
     market = cells.groupBy("week_end", "size_band").agg(F.sum("d").alias("md"), F.sum("u").alias("mu"))
-    domain = (report.calendar.select("week_end").crossJoin(report.values("brand", TRACKED_BRANDS))
-              .crossJoin(report.values("size_band", LISTED_SIZE_BANDS + [TOTAL])))
+    domain = report.week_grid(brand=TRACKED_BRANDS, size_band=LISTED_SIZE_BANDS + [TOTAL])
     dense = densify(cells.filter(F.col("brand").isin(TRACKED_BRANDS)), domain, ["week_end", "brand", "size_band"],
                     {"d": 0, "u": 0.0}).join(market, ["week_end", "size_band"], "left")
     ds = F.lit(100.0) * F.try_divide(F.col("d").cast("double"), F.col("md").cast("double"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from insightkit.functions.formatting import fixed, signed
 from insightkit.functions.numbers import MONEY_TYPE, pct_change, round_even, round_to_long
-from insightkit.operators.relational import densify, literal_values
+from insightkit.operators.relational import densify, literal_values, value_grid
 from insightkit.session import cut_lineage
 from insightkit.plans.market_share import INDUSTRY, LISTED_PRICE_BANDS, TRACKED_BRANDS, TOTAL, SalesReport
 
@@ -109,13 +109,12 @@ def sales_growth(snapshot: DataFrame) -> DataFrame:
 
 
 def _shares(snapshot: DataFrame) -> DataFrame:
-    """Unrounded brand shares of Industry per period and measure."""
-    ind = snapshot.filter(F.col("entity") == INDUSTRY).select(
-        *[F.col(f"{m}_{p}").alias(f"ind_{m}_{p}") for m in ("dollars", "units") for p in PERIODS])
+    """Unrounded brand shares of Industry per period and measure; the one Industry row is read as literals."""
+    ind = snapshot.filter(F.col("entity") == INDUSTRY).first()
     brands = snapshot.filter(F.col("entity").isin(TRACKED_BRANDS))
     share = lambda m, p: (F.lit(100.0) * F.try_divide(F.col(f"{m}_{p}").cast("double"),
-                                                      F.col(f"ind_{m}_{p}").cast("double")))
-    return brands.crossJoin(F.broadcast(ind)).select(
+                                                      F.lit(ind[f"{m}_{p}"]).cast("double")))
+    return brands.select(
         F.col("entity").alias("brand"),
         *[share(m, p).alias(f"{m[0]}s_{p}") for m in ("dollars", "units") for p in PERIODS],
     )
@@ -145,7 +144,7 @@ def premium_share_change(brief: WeeklyBrief) -> DataFrame:
     cols = [F.sum(f"dollars_{p}").alias(f"d_{p}") for p in ("cur", "lw", "ly")]
     brand = tiered.groupBy("tier", "brand").agg(*cols)
     market = tiered.groupBy("tier").agg(*[F.sum(f"dollars_{p}").alias(f"m_{p}") for p in ("cur", "lw", "ly")])
-    domain = brief.values("tier", list(PRICE_TIERS)).crossJoin(brief.values("brand", TRACKED_BRANDS))
+    domain = value_grid(brief.spark, {"tier": list(PRICE_TIERS), "brand": TRACKED_BRANDS})
     cells = densify(brand.filter(F.col("brand").isin(TRACKED_BRANDS)), domain, ["tier", "brand"],
                     {"d_cur": 0, "d_lw": 0, "d_ly": 0}).join(market, "tier", "left")
     frac = lambda p: F.try_divide(F.col(f"d_{p}").cast("double"), F.col(f"m_{p}").cast("double"))
@@ -192,7 +191,7 @@ def price_index_scorecard(brief: WeeklyBrief, targets: DataFrame, snapshot: Data
     brand = in_band.groupBy("brand", "size_band").agg(*_sum_cols())
     market = in_band.groupBy("size_band").agg(*[F.sum(f"{m}_{p}").alias(f"m_{m}_{p}")
                                                 for m in ("dollars", "units") for p in PERIODS])
-    domain = brief.values("brand", SCORECARD_BRANDS).crossJoin(brief.values("size_band", sizes))
+    domain = value_grid(brief.spark, {"brand": SCORECARD_BRANDS, "size_band": sizes})
     fill = {f"{m}_{p}": 0 for m in ("dollars", "units") for p in PERIODS}
     cells = densify(brand.filter(F.col("brand").isin(SCORECARD_BRANDS)), domain, ["brand", "size_band"], fill) \
         .join(market, "size_band", "left")
