@@ -228,8 +228,9 @@ def state_activity_share(activity: DataFrame, gazetteer: DataFrame) -> DataFrame
 class HomeLocation:
     """The home-location pipeline over one set of exports and one gazetteer.
 
-    Activity, gazetteer, candidates and tie labels are each read by several later steps, so each is
-    materialised once, on first use, with a reliable checkpoint instead of being recomputed per branch.
+    Activity and candidates are each read by several later steps, so each is materialised once, on first use,
+    with a reliable checkpoint instead of being recomputed from the exports per branch; the gazetteer and the
+    tie labels are small tables derived from stored or small inputs.
     """
 
     def __init__(self, posts: DataFrame, places: DataFrame, cutoff: str = DEFAULT_CUTOFF, materialize: bool = True):
@@ -243,7 +244,7 @@ class HomeLocation:
 
     @cached_property
     def gazetteer(self) -> DataFrame:
-        return self._keep(gazetteer_split(self.places))
+        return gazetteer_split(self.places)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -251,7 +252,7 @@ class HomeLocation:
 
     @cached_property
     def ties(self) -> DataFrame:
-        return self._keep(classify_ties(self.candidates))
+        return classify_ties(self.candidates)
 
     @cached_property
     def resolved(self) -> DataFrame:

@@ -94,9 +94,9 @@ def period_cube(cube: DataFrame, periods: DataFrame) -> DataFrame:
 class SalesReport:
     """Shared intermediate tables of one market-share run: cleaned lines, weekly cube, calendar and bridge.
 
-    The weekly cube (bounded by weeks x listed dimension values), the calendar, the period bridge and the
-    period cube are each materialised once, on first use, with a reliable checkpoint, so the report tables
-    built on them never rescan the export and every later plan starts from a small stored table.
+    The weekly cube (bounded by weeks x listed dimension values) and the period cube are each materialised
+    once, on first use, with a reliable checkpoint, so the report tables built on them never rescan the export.
+    The calendar and period bridge are tiny tables derived from the stored cube and are not stored again.
     """
 
     def __init__(self, clean: DataFrame, materialize: bool = True):
@@ -110,11 +110,11 @@ class SalesReport:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return self._keep(week_calendar(self.cube))
+        return week_calendar(self.cube)
 
     @cached_property
     def periods(self) -> DataFrame:
-        return self._keep(reporting_periods(self.calendar))
+        return reporting_periods(self.calendar)
 
     @cached_property
     def by_period(self) -> DataFrame:
