@@ -42,3 +42,9 @@ def iso_week(d: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month of a timestamp or date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def run_stamp(run_date: Column | str) -> tuple[Column, Column]:
+    """ISO week number and ``yyyy-MM-dd`` text of a report's run date (a parameter, never the clock)."""
+    d = F.to_date(_col(run_date))
+    return iso_week(d), F.date_format(d, "yyyy-MM-dd")
