@@ -181,7 +181,7 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"entry": entries, "clean": [counts[0][e] for e in entries], "toxic": [counts[1][e] for e in entries]})
 
 
-def _choose(rows: list, toxic: int, clean: int) -> list[str]:
+def _choose(rows: list) -> list[str]:
     """Of each chain of entries that begin alike, the longest that still has nearly all of the support."""
     chosen: dict[str, int] = {}
     for row in sorted(rows, key=lambda r: (len(r["entry"].rstrip("*")), not r["entry"].endswith("*"))):
@@ -222,7 +222,21 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     surprise = F.col("toxic") * F.log(F.col("toxic") / (F.col("toxic") + F.col("clean")) * ((toxic + clean) / toxic))
     rows = counted.filter(F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean"))).filter(
         surprise > math.log(max(tried, 1)) + 2).orderBy(F.desc("toxic"), "entry").limit(20 * LEXICON_SIZE).collect()
-    entries = _choose(rows, toxic, clean)
+    entries = _choose(rows)
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = ToxicityScorer(entries, {})
+        for batch in batches:
+            rows = {(hit[0], words[at - 1] if at else "") for text in batch["text"]
+                    for at, hit, words in scorer.hits(text) if not hit[1]}
+            yield pd.DataFrame(list(rows), columns=["entry", "before"])
+
+    # Copied passages repeat a word with its neighbours. Insults stand in new places each time.
+    support = texts.filter("toxic = 1").select("text").mapInPandas(places, "entry string, before string").groupBy("entry").agg(
+        F.count_distinct("before").alias("places")).collect()
+    needed = (math.log(max(tried, 1)) + 2) / math.log((toxic + clean) / toxic) if clean else 1
+    placed = {r["entry"]: r["places"] for r in support}
+    entries = [e for e in entries if placed.get(e, 0) >= needed]
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = ToxicityScorer(entries, {})
@@ -236,7 +250,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     hits = texts.select("text", "toxic").mapInPandas(found, "entry string, edits int, toxic int").groupBy("entry", "edits").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("toxic")).collect()
-    return entries, {(r["entry"], r["edits"]): (r["toxic"] + (UNSEEN if r["edits"] else 0.5)) / (r["n"] + 1) for r in hits}
+    return entries, {(r["entry"], r["edits"]): (r["toxic"] + (UNSEEN if r["edits"] else 0.5)) / (r["n"] + 1)
+                     if r["edits"] or r["toxic"] >= MIN_PRECISION * r["n"] else 0.0 for r in hits}
 
 
 def toxicity(text: Column, model: Broadcast) -> Column:
