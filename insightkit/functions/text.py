@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,22 +17,14 @@ URL_STRIP_CHARS = "[]()"
 # The authority of a URL as written: case, "www." and port kept.
 URL_DOMAIN_PATTERN = r"^https?://([^/?#]*)"
 
-# Named and numeric HTML entities decoded in page text, with the character each stands for.
-# "&amp;" is decoded last so that "&amp;quot;" becomes "&quot;", not a quote.
-HTML_ENTITIES = [
-    ("&quot;", '"'),
-    ("&#34;", '"'),
-    ("&apos;", "'"),
-    ("&#39;", "'"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&nbsp;", " "),
-    ("&copy;", "©"),
-    ("&amp;", "&"),
-]
+# Pieces of a text for decoding: a numeric or named entity, other text, or a lone "&".
+ENTITY_PIECES = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]*;|[^&]+|&"
+# Characters by entity. Browsers read the numbers 128 to 159 as Windows-1252.
+ENTITY_CHARACTERS = {f"&{name}": char for name, char in html5.items() if name.endswith(";")} | {
+    f"&#{n};": bytes([n]).decode("cp1252", "replace") for n in range(128, 160)}
 
-# A title token: inch size (digits then a double quote) or series code (capital, digits, optional capitals).
-TITLE_TOKEN_PATTERN = r'[0-9]+"|[A-Z][0-9]+[A-Z]*'
+# A title token: inch size (digits then a double quote) or series code (capitals, digits, optional capitals).
+TITLE_TOKEN_PATTERN = r'[0-9]+"|[A-Z]+[0-9]+[A-Z]*'
 
 
 def _col(c: Column | str) -> Column:
@@ -57,11 +52,26 @@ def url_domain(c: Column | str) -> Column:
     return F.regexp_extract(_col(c), URL_DOMAIN_PATTERN, 1)
 
 
+def _numbered_character(entity: Column) -> Column:
+    """The character of a decimal or hexadecimal entity; a number that is none gives U+FFFD."""
+    code = F.when(entity.rlike("^&#[xX]"), F.conv(F.regexp_extract(entity, "[xX]([^;]+)", 1), 16, 10)).otherwise(
+        F.regexp_extract(entity, "([0-9]+)", 1)).cast("int")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
+
+
 def decode_entities(c: Column | str) -> Column:
-    out = _col(c)
-    for entity, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Text with every named and numeric entity decoded once, from left to right, so ``&amp;lt;`` gives ``&lt;``."""
+    c = _col(c)
+    characters = F.from_json(F.lit(json.dumps(ENTITY_CHARACTERS)), "map<string,string>")
+
+    def decoded(piece: Column) -> Column:
+        known = F.try_element_at(characters, piece)
+        return F.when(~piece.startswith("&"), piece).when(known.isNotNull(), known).when(
+            piece.startswith("&#"), _numbered_character(piece)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(c, F.lit(ENTITY_PIECES), 0)
+    return F.when(F.contains(c, F.lit("&")), F.array_join(F.transform(pieces, decoded), "")).otherwise(c)
 
 
 def strip_tags(c: Column | str) -> Column:

@@ -112,8 +112,7 @@ def global_ordinal(df: DataFrame, order: Sequence[str], out: str = "ordinal") ->
     count table, instead of a window without partitioning, which would put every row in one task. The tagged
     rows are checkpointed so the ids the offsets refer to cannot change on recomputation.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    sorted_df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = cut_lineage(sorted_df.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))

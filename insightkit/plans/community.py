@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightkit.functions.text import strip_ws
-from insightkit.operators.joins import sized_broadcast
 from insightkit.session import cut_lineage
 from insightkit.sources.tables import read_table
 
 DEFAULT_CUTOFF = "2020-11-04 00:00:00"
 DELETED_AUTHOR = "[deleted]"
 # Time text of the exports.
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 POST_COLUMNS = ["community", "kind", "post_id", "author", "subreddit", "subreddit_id", "ts", "has_ts"]
 
@@ -120,7 +119,7 @@ def top_places(activity: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Per author, every local (place, state) with the author's largest post sum; all ties kept."""
     local = gazetteer.filter(F.col("level") == "local").select(F.col("subreddit").alias("community"),
                                                                "place_name", "state_name")
-    sums = (activity.join(sized_broadcast(local), "community")
+    sums = (activity.join(local, "community")
             .groupBy("author", "place_name", "state_name").agg(F.sum("n_posts").alias("n_posts")))
     w = Window.partitionBy("author")
     return (sums.withColumn("_max", F.max("n_posts").over(w))
@@ -146,7 +145,7 @@ def resolve_home(candidates: DataFrame, ties: DataFrame, activity: DataFrame, ga
     out_authors = ties.filter(F.col("tie_class") == "out-of-state").select("author")
     cands = candidates.join(out_authors, "author", "left_semi")
     state_posts = (activity.join(out_authors, "author", "left_semi")
-                   .join(sized_broadcast(state_level), "community")
+                   .join(state_level, "community")
                    .groupBy("author", "state_name").agg(F.sum("n_posts").alias("state_posts")))
     scored = cands.join(state_posts, ["author", "state_name"], "left").withColumn(
         "state_posts", F.coalesce("state_posts", F.lit(0)).cast("bigint"))
@@ -212,8 +211,8 @@ def approx_community_authors(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def state_activity_share(activity: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Per state, posts and authors in local communities against the state-level community."""
-    joined = activity.join(sized_broadcast(gazetteer.select(F.col("subreddit").alias("community"), "level",
-                                                            "state_name")), "community")
+    joined = activity.join(gazetteer.select(F.col("subreddit").alias("community"), "level",
+                                                            "state_name"), "community")
     is_local, is_state = F.col("level") == "local", F.col("level") == "state"
     g = joined.groupBy("state_name").agg(
         F.coalesce(F.sum(F.when(is_local, F.col("n_posts"))), F.lit(0)).cast("bigint").alias("local_posts"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from insightkit.plans import community as cm
 from insightkit.plans import links as ln
-from insightkit.sources.sinks import job_output_path, write_partitioned
+from insightkit.sources.sinks import fresh_output_path, write_partitioned
 from insightkit.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def run_posts_ingest(spark: SparkSession, data_dir: str, cutoff: str = cm.DEFAUL
     """Cleans all export lines, quarantines dropped lines with their reason, writes kept posts partitioned
     by community, and returns the written posts."""
     posts = _posts(spark, data_dir)
-    root = job_output_path(spark, data_dir, "posts")
+    root = fresh_output_path(spark, data_dir, "posts")
     write_partitioned(cm.clean_posts(posts, cutoff), f"{root}/kept", ["community"], cluster_by=["post_id"])
     write_partitioned(cm.dropped_posts(posts, cutoff), f"{root}/dropped", ["drop_reason"], cluster_by=["post_id"])
     return spark.read.parquet(f"{root}/kept").select(*cm.POST_COLUMNS)
@@ -43,7 +43,7 @@ def run_posts_drop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity per (community, author), also written partitioned by community."""
     activity = cm.author_activity(cm.clean_posts(_posts(spark, data_dir)))
-    path = job_output_path(spark, data_dir, "author_activity")
+    path = fresh_output_path(spark, data_dir, "author_activity")
     write_partitioned(activity, path, ["community"], cluster_by=["author"])
     return spark.read.parquet(path).select("community", "author", "n_posts", "modal_subreddit",
                                            "modal_subreddit_id")

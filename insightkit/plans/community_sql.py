@@ -5,7 +5,7 @@ cl AS (
   SELECT *,
     lower(CASE WHEN instr(source_file, '_') > 0 THEN regexp_extract(source_file, '^(.*)_[^_]*$', 1)
                ELSE source_file END) AS community,
-    CASE WHEN regexp_full_match(utc_datetime_str, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    CASE WHEN regexp_full_match(utc_datetime_str, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]')
          THEN try_strptime(utc_datetime_str, '%Y-%m-%d %H:%M:%S') END AS _ts
   FROM forum_posts
 ),

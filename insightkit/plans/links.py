@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightkit.functions.text import extract_urls, url_domain
-from insightkit.operators.joins import sized_broadcast
 
 MENTION_POST_FIELDS = ["post_id", "author", "subreddit", "subreddit_id", "parent_id", "score"]
 SITE_FIELDS = ["site_name", "country", "scope", "lean"]
@@ -30,13 +29,13 @@ def post_urls(posts: DataFrame) -> DataFrame:
 def listed_urls(posts: DataFrame, sites: DataFrame) -> DataFrame:
     """URL occurrences on a listed domain, each counted once even when the domain is listed twice."""
     domains = sites.select("domain").distinct()
-    return post_urls(posts).join(sized_broadcast(domains), "domain", "left_semi")
+    return post_urls(posts).join(domains, "domain", "left_semi")
 
 
 def link_mentions(posts: DataFrame, sites: DataFrame) -> DataFrame:
     """Every URL on a listed domain with post fields and site attributes; a twice-listed domain fans out."""
     urls = post_urls(posts)
-    joined = urls.join(sized_broadcast(sites.select("domain", *SITE_FIELDS)), "domain")
+    joined = urls.join(sites.select("domain", *SITE_FIELDS), "domain")
     return joined.select("post_id", "url_no", "url", "domain", "author", "subreddit", "subreddit_id", "parent_id",
                          "score", *SITE_FIELDS)
 
@@ -56,7 +55,7 @@ def url_domain_counts(posts: DataFrame, sites: DataFrame) -> DataFrame:
     counts = post_urls(posts).groupBy("domain").agg(F.count(F.lit(1)).alias("n_urls"),
                                                    F.count_distinct("post_id").alias("n_posts"))
     listed = sites.select("domain").distinct().withColumn("listed", F.lit(True))
-    return counts.join(sized_broadcast(listed), "domain", "left").select(
+    return counts.join(listed, "domain", "left").select(
         "domain", "n_urls", "n_posts", F.coalesce("listed", F.lit(False)).alias("listed"))
 
 

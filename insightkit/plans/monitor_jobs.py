@@ -15,7 +15,7 @@ from insightkit.plans import price_monitor as pm
 from insightkit.plans import property as pr
 from insightkit.plans import returns as rt
 from insightkit.session import cut_lineage
-from insightkit.sources.sinks import job_output_path, write_dated, write_partitioned
+from insightkit.sources.sinks import fresh_output_path, job_output_path, read_dated, write_dated, write_partitioned
 from insightkit.sources.tables import path_exists, read_table
 
 
@@ -44,17 +44,18 @@ def run_reconcile_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_price_report(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None) -> DataFrame:
-    """Report of one crawl date (default: the latest), written under run_date with the coverage check."""
-    monitor = pm.PriceMonitor.from_dir(spark, data_dir)
-    day = monitor.report_date(run_date)
-    reconciled = cut_lineage(monitor.reconciled)
-    report = pm.daily_price_report(reconciled, monitor.catalogue, day)
-    coverage = pm.crawl_coverage(monitor.pages).filter(F.col("crawl_date") == day)
+    """Report of one crawl date (default: the latest), written under run_date with the coverage check.
+
+    A date without a crawl gives no rows, and its earlier report is replaced by an empty one."""
+    pages, catalogue = _pages(spark, data_dir), _catalogue(spark, data_dir)
+    day = dt.date.fromisoformat(str(run_date)) if run_date else pm.latest_crawl_date(pages) or dt.date(1970, 1, 1)
+    crawled = pm.pages_of_day(pages, day)
+    date = F.lit(str(day)).cast("date")
+    report = pm.daily_price_report(cut_lineage(pm.reconcile_offers(crawled, catalogue)), catalogue, date)
     root = job_output_path(spark, data_dir, "daily_price_report")
-    day_value = spark.range(1).select(day.alias("d")).first()["d"]
-    write_partitioned(report.coalesce(1), f"{root}/report", ["run_date"])
-    write_dated(coverage.coalesce(1), f"{root}/coverage", day_value)
-    return spark.read.parquet(f"{root}/report").filter(F.col("run_date") == day).select(
+    write_dated(report.coalesce(1), f"{root}/report", day)
+    write_dated(pm.crawl_coverage(crawled).coalesce(1), f"{root}/coverage", day)
+    return read_dated(spark, f"{root}/report", day).select(
         "run_date", "iso_week", "division", "channel", "brand", "model", "category", "model_year", "series",
         "size_inch", "found", "price", "status", "clearance", "report_rank")
 
@@ -90,7 +91,7 @@ def run_return_rate_test(spark: SparkSession, data_dir: str, alpha: float = 0.05
 
 def run_return_threshold_test(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     rates = rt.cohort_rates(_returns(spark, data_dir), rt.threshold_cohort(), by_brand=False)
-    return rt.two_proportion_test(rates, alpha)
+    return rt.overall_test(rates, alpha)
 
 
 def _records(spark, data_dir):
@@ -99,7 +100,7 @@ def _records(spark, data_dir):
 
 def run_transactions_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screened rows, written partitioned by segment; returns the written rows."""
-    path = job_output_path(spark, data_dir, "transactions_screen")
+    path = fresh_output_path(spark, data_dir, "transactions_screen")
     write_partitioned(pr.screen_transactions(_records(spark, data_dir)), path, ["segment"])
     return spark.read.parquet(path).select(*pr.SCREEN_COLUMNS)
 
@@ -107,7 +108,7 @@ def run_transactions_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_transaction_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks written one folder per chunk_no; returns the written rows."""
     chunks = pr.transaction_chunks(pr.screen_transactions(_records(spark, data_dir)))
-    path = job_output_path(spark, data_dir, "transaction_chunks")
+    path = fresh_output_path(spark, data_dir, "transaction_chunks")
     write_partitioned(chunks, path, ["chunk_no"])
     return spark.read.parquet(path).select("transaction_id", "transfer_date", "record_status", "price",
                                            F.col("chunk_no").cast("int"))
@@ -133,7 +134,7 @@ def run_location_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows, persisted as a table partitioned by segment for reuse by later runs."""
-    path = job_output_path(spark, data_dir, "property_features")
+    path = fresh_output_path(spark, data_dir, "property_features")
     write_partitioned(pr.property_features(pr.screen_transactions(_records(spark, data_dir))), path, ["segment"])
     return spark.read.parquet(path).select(*pr.FEATURE_COLUMNS)
 

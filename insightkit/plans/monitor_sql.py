@@ -205,7 +205,7 @@ club_fields AS (
   FROM club_tiles
 ),
 club_tokens AS (
-  SELECT *, regexp_extract_all(coalesce(title, ''), '[0-9]+"|[A-Z][0-9]+[A-Z]*') AS toks FROM club_fields
+  SELECT *, regexp_extract_all(coalesce(title, ''), '[0-9]+"|[A-Z]+[0-9]+[A-Z]*') AS toks FROM club_fields
 ),
 title_offers AS (
   SELECT page_id, tile_no, channel, brand, page_no, crawled_at, title,

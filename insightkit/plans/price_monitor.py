@@ -10,16 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightkit.functions.dates import iso_week
 from insightkit.functions.numbers import MONEY_TYPE
-from insightkit.functions.text import (class_attr_pattern, decode_entities, element_text, first_number,
-                                       has_element, model_from_title, strip_tags, strip_ws)
-from insightkit.operators.joins import sized_broadcast
+from insightkit.functions.text import (class_attr_pattern, element_text, first_number,
+                                       has_element, model_from_title, strip_ws)
 from insightkit.operators.relational import first_by_order
-from insightkit.sources.tables import read_table
 
 TILE_LAYOUT = "Bluebox"
 TITLE_LAYOUT = "Warehouse Club"
@@ -44,6 +42,19 @@ def split_tiles(html: Column, tag: str, css_class: str) -> Column:
     return F.filter(pieces, lambda p: p.rlike("(?s)^" + start))
 
 
+def own_element(tile: Column, tag: str) -> Column:
+    """The fragment up to the closing tag of its first element, past the closing tags of nested ones."""
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("open"), F.lit(False).alias("done"))
+
+    def add(acc: Column, piece: Column) -> Column:
+        still_open = acc["open"] + F.regexp_count(piece, F.lit(rf"<{tag}\b")) - 1
+        return F.when(acc["done"], acc).otherwise(F.struct(
+            F.concat(acc["text"], piece, F.lit(f"</{tag}>")).alias("text"), still_open.alias("open"),
+            (still_open <= 0).alias("done")))
+
+    return F.aggregate(F.split(tile, rf"</{tag}\s*>"), start, add, lambda acc: acc["text"])
+
+
 def _tiles(pages: DataFrame, channel: str, tag: str, css_class: str) -> DataFrame:
     return (pages.filter(F.col("channel") == channel)
             .select("page_id", "channel", "brand", "page_no", "crawled_at",
@@ -54,7 +65,7 @@ def _tiles(pages: DataFrame, channel: str, tag: str, css_class: str) -> DataFram
 def extract_tile_offers(pages: DataFrame) -> DataFrame:
     """Bluebox layout: one offer per ``li.sku-item`` holding a ``span.sku-value``."""
     tiles = _tiles(pages, TILE_LAYOUT, "li", "sku-item").withColumn(
-        "tile", F.substring_index(F.col("tile"), "</li>", 1))
+        "tile", own_element(F.col("tile"), "li"))
     status_text = strip_ws(element_text(F.col("tile"), "div", "fulfillment-fulfillment-summary"))
     offers = tiles.filter(has_element(F.col("tile"), "span", "sku-value")).select(
         "page_id", "tile_no", "channel", "brand", "page_no", "crawled_at",
@@ -122,7 +133,7 @@ def crawl_runs(pages: DataFrame) -> DataFrame:
 
 def reconcile_offers(pages: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per crawl run, one row per tracked model of its channel and brand: the first sighting or not found."""
-    tracked = sized_broadcast(tracked_models(catalogue).select("channel", "brand", "model"))
+    tracked = tracked_models(catalogue).select("channel", "brand", "model")
     offers = all_offers(pages).join(tracked, ["channel", "brand", "model"], "left_semi")
     first = first_by_order(offers, ["channel", "brand", "crawl_date", "model"],
                            ["crawled_at", "page_no", "tile_no", "page_id"], ["price", "status", "clearance"])
@@ -134,7 +145,7 @@ def reconcile_offers(pages: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def daily_price_report(reconciled: DataFrame, catalogue: DataFrame, run_date: Column) -> DataFrame:
     """Report rows of one crawl date with catalogue attributes, ISO week and report order."""
-    attrs = sized_broadcast(tracked_models(catalogue))
+    attrs = tracked_models(catalogue)
     day = reconciled.filter(F.col("crawl_date") == run_date)
     channel_rank = F.when(F.col("channel") == CHANNEL_ORDER[0], 0).when(F.col("channel") == CHANNEL_ORDER[1], 1) \
         .otherwise(2)
@@ -183,19 +194,11 @@ def unseen_catalogue_models(reconciled: DataFrame, catalogue: DataFrame, pages:
             .select("channel", "brand", "model", F.coalesce("n_runs", F.lit(0)).cast("bigint").alias("n_runs")))
 
 
-class PriceMonitor:
-    def __init__(self, pages: DataFrame, catalogue: DataFrame):
-        self.pages = pages
-        self.catalogue = catalogue
-        self.reconciled = reconcile_offers(pages, catalogue)
+def latest_crawl_date(pages: DataFrame) -> dt.date | None:
+    return pages.agg(F.max(F.to_date("crawled_at"))).first()[0]
 
-    @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str) -> "PriceMonitor":
-        return cls(read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "tracked_models"))
 
-    def report_date(self, run_date: dt.date | str | None) -> Column:
-        """``run_date`` as a date literal; by default the latest crawl date (one scalar read on the driver)."""
-        if run_date is None:
-            last = self.pages.agg(F.max(F.to_date("crawled_at")).alias("d")).first()["d"]
-            return F.lit(last).cast("date")
-        return F.to_date(F.lit(str(run_date)))
+def pages_of_day(pages: DataFrame, day: dt.date) -> DataFrame:
+    """Pages crawled on one date. The bounds reach the Parquet scan, so other days' pages are not parsed."""
+    bound = lambda d: F.lit(f"{d} 00:00:00").cast("timestamp_ntz")
+    return pages.filter((F.col("crawled_at") >= bound(day)) & (F.col("crawled_at") < bound(day + dt.timedelta(days=1))))

@@ -17,7 +17,6 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from insightkit.operators.joins import sized_broadcast
 from insightkit.operators.relational import contiguous_chunks
 from insightkit.session import cut_lineage
 from insightkit.sources.tables import read_table
@@ -133,9 +132,9 @@ def property_features(screened: DataFrame) -> DataFrame:
     The counts behind the frequency and the indexes are one aggregate with one row per category value or
     location, materialised once and joined back by broadcast after a size check."""
     counts = cut_lineage(feature_counts(screened))
-    freq = sized_broadcast(counts.filter(F.col("feature") == "location").select(
-        "segment", F.col("value").alias("location"), F.col("n").alias("loc_count")))
-    idx = sized_broadcast(category_indexes(counts))
+    freq = counts.filter(F.col("feature") == "location").select(
+        "segment", F.col("value").alias("location"), F.col("n").alias("loc_count"))
+    idx = category_indexes(counts)
     rows = screened.filter(F.col("location").isNotNull()).join(freq, ["segment", "location"])
     for col, name in CATEGORIES.items():
         lookup = idx.filter(F.col("feature") == col).select("segment", F.col("value").alias(col),

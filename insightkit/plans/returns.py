@@ -57,6 +57,12 @@ def two_proportion_test(rates: DataFrame, alpha: float = 0.05, by: tuple[str, ..
     return wide.select(*by, "n1", "x1", "n2", "x2", *[c.alias(n) for n, c in cols.items()])
 
 
+def overall_test(rates: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The test over all rows of ``rates`` as one group: always one row, also when both cohorts are empty."""
+    absent = rates.sparkSession.createDataFrame([(ALL, 1, 0, 0), (ALL, 2, 0, 0)], "grp string, cohort int, events bigint, trials bigint")
+    return two_proportion_test(rates.select("grp", "cohort", "events", "trials").unionByName(absent), alpha)
+
+
 def model_rate_test(returns: DataFrame, alpha: float = 0.05) -> DataFrame:
     """The installation-support test per (brand, model): which models' return rates differ by cohort."""
     rows = (returns.filter(F.col("returns").isNotNull() & F.col("unit_sales").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from insightkit.plans import market_share as ms
 from insightkit.plans import weekly_brief as wb
 from insightkit.sources.sales_export import clean_sales, sales_rejects, write_clean_sales, write_rejects
-from insightkit.sources.sinks import job_output_path, publish_tables, write_dated
+from insightkit.sources.sinks import fresh_output_path, job_output_path, publish_tables, write_dated
 from insightkit.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def run_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleans the export, writes the typed table partitioned by week_end and the quarantined lines, and
     returns the written typed table."""
     raw = read_table(spark, data_dir, "retail_sales")
-    root = job_output_path(spark, data_dir, "sales")
+    root = fresh_output_path(spark, data_dir, "sales")
     write_clean_sales(clean_sales(raw), f"{root}/clean")
     write_rejects(sales_rejects(raw), f"{root}/rejects")
     written = spark.read.parquet(f"{root}/clean")

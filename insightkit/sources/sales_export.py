@@ -81,8 +81,7 @@ def write_clean_sales(clean: DataFrame, path: str) -> None:
     Range partitioning on (week_end, line_no) keeps each task to a few weeks, so the file count stays near
     the task count, and splits a busy week over several tasks instead of one.
     """
-    parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (clean.repartitionByRange(parts, "week_end", "line_no")
+    (clean.repartitionByRange("week_end", "line_no")
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("week_end").parquet(path))
 

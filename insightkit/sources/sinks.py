@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ def job_output_path(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{output_root(spark)}/{dataset_tag(data_dir)}/{job}"
 
 
+def fresh_output_path(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A folder of its own for each full rebuild, so that no row of an earlier input can stay behind.
+
+    Earlier rebuilds remain readable until their owner removes them.
+    """
+    return f"{job_output_path(spark, data_dir, job)}/rebuild-{uuid.uuid4().hex}"
+
+
 def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
                       cluster_by: list[str] | None = None) -> None:
     """Writes ``df`` partitioned by ``keys`` with dynamic partition overwrite: partitions present in ``df``
@@ -30,15 +39,19 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "par
     is split over several tasks instead of landing in one.
     """
     if cluster_by:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(parts, *keys, *cluster_by)
+        df = df.repartitionByRange(*keys, *cluster_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys).format(fmt).save(path))
 
 
 def write_dated(df: DataFrame, path: str, run_date: dt.date | str) -> None:
-    """Publishes one table under ``run_date=<date>``; a rerun replaces only that date."""
-    write_partitioned(df.withColumn("run_date", F.to_date(F.lit(str(run_date)))), path, ["run_date"])
+    """Publishes one table under ``run_date=<date>``; a rerun replaces exactly that date, also by an empty table."""
+    df.drop("run_date").write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
+
+
+def read_dated(spark: SparkSession, path: str, run_date: dt.date | str) -> DataFrame:
+    """The table published for one date, with its ``run_date``."""
+    return spark.read.parquet(f"{path}/run_date={run_date}").withColumn("run_date", F.to_date(F.lit(str(run_date))))
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
@@ -49,8 +62,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     for name, df in tables.items():
         path = f"{root}/{name}"
         write_dated(df.coalesce(1), path, run_date)
-        n = (spark.read.parquet(path).filter(F.col("run_date") == F.to_date(F.lit(str(run_date)))).count())
-        rows.append((name, n))
+        rows.append((name, read_dated(spark, path, run_date).count()))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint").select(
         F.to_date(F.lit(str(run_date))).alias("run_date"), "table_name", "n_rows")
 

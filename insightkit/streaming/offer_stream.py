@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightkit.operators.joins import sized_broadcast
 from insightkit.plans.price_monitor import all_offers, tracked_models
 from insightkit.sources.sinks import job_output_path
 from insightkit.sources.tables import read_stream, read_table
@@ -23,7 +22,7 @@ KEYS = ["channel", "brand", "model"]
 
 def latest_offers(offers: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Latest tracked sighting per model (greatest crawl time, then lowest page, tile and page id)."""
-    tracked = sized_broadcast(tracked_models(catalogue).select(*KEYS))
+    tracked = tracked_models(catalogue).select(*KEYS)
     matched = offers.join(tracked, KEYS, "left_semi")
     latest = F.max(F.struct(
         F.col("crawled_at").alias("crawled_at"), (-F.col("page_no")).alias("np"), (-F.col("tile_no")).alias("nt"),

@@ -20,20 +20,12 @@ from insightkit.sources.sinks import write_partitioned
 from insightkit.sources.tables import path_exists
 
 BUCKET = "_bucket"
-# Above this many touched partitions the old rows are selected by a semi-join instead of a literal predicate.
-MAX_LITERAL_PARTITIONS = 500
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _touched_filter(old: DataFrame, touched: list, parts: Sequence[str]) -> DataFrame:
-    """Old rows in the touched partitions; a literal predicate so Spark prunes partition folders."""
-    conds = [reduce(lambda a, b: a & b, [F.col(p).eqNullSafe(F.lit(row[p])) for p in parts]) for row in touched]
-    return old.filter(reduce(lambda a, b: a | b, conds))
-
-
 def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] | None = None,
                  buckets: int = 64) -> None:
     """Replaces the rows of ``path`` whose keys occur in ``batch`` and adds the new keys."""
@@ -42,27 +34,20 @@ def upsert_batch(batch: DataFrame, path: str, keys: Sequence[str], partition_by:
         rows, parts = batch, list(partition_by)
     else:
         rows, parts = batch.withColumn(BUCKET, bucket_of(keys, buckets)), [BUCKET]
-    touched_df = rows.select(*parts).distinct()
-    touched = touched_df.limit(MAX_LITERAL_PARTITIONS + 1).collect()
-    if not touched:
+    touched = rows.select(*[F.col(p).alias(f"_{p}") for p in parts]).distinct()
+    if touched.isEmpty():
         return
     if path_exists(spark, path):
         old = spark.read.parquet(path)
-        if len(touched) <= MAX_LITERAL_PARTITIONS:
-            old = _touched_filter(old, touched, parts)
-        else:
-            old = old.join(touched_df, parts, "left_semi")
+        same = reduce(lambda a, b: a & b, [old[p].eqNullSafe(touched[f"_{p}"]) for p in parts])
+        old = old.join(touched, same, "left_semi")
         merged = old.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows.select(*old.columns))
-        clustered = cut_lineage(merged.repartitionByRange(_n_parts(spark), *parts, *keys))
+        clustered = cut_lineage(merged.repartitionByRange(*parts, *keys))
     else:
-        clustered = rows.repartitionByRange(_n_parts(spark), *parts, *keys)
+        clustered = rows.repartitionByRange(*parts, *keys)
     write_partitioned(clustered, path, parts)
 
 
-def _n_parts(spark) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def read_upserted(spark, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     return df.drop(BUCKET) if BUCKET in df.columns else df

@@ -84,7 +84,7 @@ def tile_offers(html: str):
     return out
 
 
-TOKEN = re.compile(r'[0-9]+"|[A-Z][0-9]+[A-Z]*')
+TOKEN = re.compile(r'[0-9]+"|[A-Z]+[0-9]+[A-Z]*')
 
 
 def model_of(title: str):

@@ -1,4 +1,5 @@
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -45,7 +46,7 @@ def test_activity_stream_restart_counts_each_line_once(spark, scratch_dir):
 
 def test_offer_stream_matches_batch_latest(spark, scratch_dir):
     _split_table(f"{data_dir('sf0.01')}/listing_pages.parquet", scratch_dir, "listing_pages", 3)
-    os.link(f"{data_dir('sf0.01')}/tracked_models.parquet", f"{scratch_dir}/tracked_models.parquet")
+    shutil.copy(f"{data_dir('sf0.01')}/tracked_models.parquet", f"{scratch_dir}/tracked_models.parquet")
     q = offer_stream.start_offer_stream(spark, scratch_dir, f"{scratch_dir}/table", f"{scratch_dir}/cp",
                                         max_files_per_trigger=1)
     q.awaitTermination()
