@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightkit.llm.components import smallest_reachable
+from insightkit.llm.components import DisjointSets, smallest_reachable
 from insightkit.llm.shared import read_table, stored
 
 SHINGLE = 3
@@ -107,25 +107,6 @@ def _block_keys(fp: Column, radius: int) -> Column:
     return F.array(*[F.xxhash64(F.lit(i), fp.bitwiseAND(F.lit(mask).cast("long"))) for i, mask in enumerate(masks)])
 
 
-class _Groups:
-    """Disjoint sets of fingerprints, to leave out links that add no new connection."""
-
-    def __init__(self) -> None:
-        self.parent: dict[int, int] = {}
-
-    def top(self, value: int) -> int:
-        parent = self.parent.setdefault(value, value)
-        while parent != self.parent[parent]:
-            self.parent[value] = self.parent[parent]
-            value, parent = parent, self.parent[parent]
-        return parent
-
-    def join(self, a: int, b: int) -> bool:
-        a, b = self.top(a), self.top(b)
-        self.parent[a] = b
-        return a != b
-
-
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
@@ -134,13 +115,13 @@ def _links_of(radius: int):
     """Finds links in rows sorted by cell, each cell's tree members first."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at, tree, groups = None, BKTree(), _Groups()
+        at, tree, groups = None, BKTree(), DisjointSets()
         for batch in batches:
             out = []
             columns = (batch[c].tolist() for c in ("key", "low", "high", "member", "fp"))
             for key, low, high, member, value in zip(*columns):
                 if (key, low, high) != at:
-                    at, tree, groups = (key, low, high), BKTree(), _Groups()
+                    at, tree, groups = (key, low, high), BKTree(), DisjointSets()
                 value &= 0xFFFFFFFFFFFFFFFF
                 if low == high or not member:
                     out += [(_signed(value), _signed(other)) for other in tree.near(value, radius)
