@@ -104,7 +104,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"word": list(counts), "n": np.fromiter(counts.values(), np.int64, len(counts)), "topic": topic})
 
     return stored(docs.select("text").mapInPandas(count, "word binary, n long, topic int").groupBy("word").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "topic"))["topic"].alias("topic")), "word-counts")
+        F.sum("n").alias("n"), (F.max(F.col("n") * TOPICS + F.col("topic")) % TOPICS).cast("int").alias("topic")), "word-counts")
 
 
 @dataclass
