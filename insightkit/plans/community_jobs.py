@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from insightkit.plans import community as cm
 from insightkit.plans import links as ln
-from insightkit.sources.sinks import fresh_output_path, write_partitioned
+from insightkit.sources.sinks import fresh_output_path, job_output_path, write_partitioned
 from insightkit.sources.tables import read_table
 
 
@@ -126,6 +126,15 @@ def run_url_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.url_domain_counts(_posts(spark, data_dir), _sites(spark, data_dir))
 
 
+def run_news_lean_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lean of linked news by home state; writes the author table and, computed from it, the state table."""
+    root = fresh_output_path(spark, data_dir, "news_lean_study")
+    ln.author_leans(_posts(spark, data_dir), _sites(spark, data_dir), _home(spark, data_dir).report) \
+        .write.parquet(f"{root}/authors")
+    ln.lean_by_state(spark.read.parquet(f"{root}/authors")).write.parquet(f"{root}/states")
+    return spark.read.parquet(f"{root}/states")
+
+
 def run_site_mentions_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
     home = _home(spark, data_dir)
     return ln.site_mentions_by_home(_posts(spark, data_dir), _sites(spark, data_dir), home.report)

@@ -9,13 +9,16 @@ domain before any shuffle on author.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightkit.functions.text import extract_urls, url_domain
 
 MENTION_POST_FIELDS = ["post_id", "author", "subreddit", "subreddit_id", "parent_id", "score"]
 SITE_FIELDS = ["site_name", "country", "scope", "lean"]
+# Lean of a domain that no listing rates, and the row that covers all states together.
+UNRATED = "unrated"
+ALL_STATES = "ALL"
 
 
 def post_urls(posts: DataFrame) -> DataFrame:
@@ -69,3 +72,24 @@ def site_mentions_by_home(posts: DataFrame, sites: DataFrame, home_report: DataF
         F.count_distinct("author").alias("n_authors"),
         F.count_distinct("place_name").alias("n_places"),
     )
+
+
+def author_leans(posts: DataFrame, sites: DataFrame, home_report: DataFrame) -> DataFrame:
+    """Mentions per resolved author and lean, with the author's home. A domain listed under several leans counts once
+    under each; one without any counts as unrated."""
+    per_author = listed_urls(posts, sites).groupBy("author", "domain").agg(F.count(F.lit(1)).alias("n"))
+    leans = sites.groupBy("domain").agg(F.collect_set("lean").alias("leans")).select(
+        "domain", F.explode(F.when(F.size("leans") > 0, F.col("leans")).otherwise(F.array(F.lit(UNRATED)))).alias("lean"))
+    homes = home_report.filter(F.col("status") == "resolved").select("author", "place_name", "state_name")
+    return (per_author.join(leans, "domain").groupBy("author", "lean").agg(F.sum("n").alias("n_mentions"))
+            .join(homes, "author").select("author", "place_name", "state_name", "lean", "n_mentions"))
+
+
+def lean_by_state(authors: DataFrame) -> DataFrame:
+    """Share of each lean in a state's mentions, and its distance in points from the share over all states."""
+    counts = (authors.withColumn("state_name", F.explode(F.array("state_name", F.lit(ALL_STATES))))
+              .groupBy("state_name", "lean")
+              .agg(F.sum("n_mentions").alias("n_mentions"), F.count_distinct("author").alias("n_authors")))
+    share = 100 * F.col("n_mentions") / F.sum("n_mentions").over(Window.partitionBy("state_name"))
+    overall = F.max(F.when(F.col("state_name") == ALL_STATES, F.col("share_pct"))).over(Window.partitionBy("lean"))
+    return counts.withColumn("share_pct", share).withColumn("diff_pts", F.col("share_pct") - overall)
