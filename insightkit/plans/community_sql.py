@@ -199,3 +199,19 @@ ACTIVITY_STREAM_COUNTS_SQL = with_posts("""
 SELECT community, author, count(*) AS n_posts, max(retrieved_on) AS last_retrieved
 FROM classified WHERE drop_reason IS NULL GROUP BY ALL
 """)
+
+NEWS_LEAN_STUDY_SQL = with_posts("""
+, leans AS (
+  SELECT DISTINCT domain, lean FROM news_sites WHERE lean IS NOT NULL
+  UNION ALL SELECT domain, 'unrated' FROM news_sites GROUP BY domain HAVING count(lean) = 0),
+mentions AS (
+  SELECT r.state_name, n.lean, l.author
+  FROM listed l JOIN report r ON r.author = l.author AND r.status = 'resolved' JOIN leans n ON n.domain = l.domain),
+counted AS (
+  SELECT state_name, lean, count(*) AS n_mentions, count(DISTINCT author) AS n_authors
+  FROM (FROM mentions UNION ALL SELECT 'ALL', lean, author FROM mentions) GROUP BY ALL),
+shares AS (
+  SELECT *, CAST(100 * n_mentions / sum(n_mentions) OVER (PARTITION BY state_name) AS DOUBLE) AS share_pct FROM counted)
+SELECT s.*, s.share_pct - a.share_pct AS diff_pts
+FROM shares s JOIN shares a ON a.lean = s.lean AND a.state_name = 'ALL'
+""")

@@ -301,6 +301,18 @@ def weekly_brand_share_series(report: SalesReport) -> DataFrame:
                     share("units", "all_units").alias("unit_share")))
 
 
+def outlet_share_series(report: SalesReport) -> DataFrame:
+    """Weekly unit share of every tracked brand in every outlet; weeks without lines have 0 units and no share."""
+    keys = ["week_end", "outlet", "brand"]
+    weeks = F.array(*[F.lit(w) for w in report.week_list]).cast("array<date>")
+    grid = (report.cube.select("outlet").distinct().withColumn("week_end", F.explode(weeks))
+            .withColumn("brand", F.explode(F.lit(TRACKED_BRANDS))).withColumn("units", F.lit(0.0)))
+    sums = report.cube.select(*keys, "units").unionByName(grid).groupBy(*keys).agg(F.sum("units").alias("units"))
+    outlet_units = F.sum("units").over(Window.partitionBy("week_end", "outlet"))
+    return (sums.withColumn("unit_share", F.try_divide(100 * F.col("units"), outlet_units))
+            .filter(F.col("brand").isin(TRACKED_BRANDS)))
+
+
 # Outlet aliases merged before the outlet roll-up.
 OUTLET_ALIASES = {"Mass Merchant Online": "Mass Merchant"}
 

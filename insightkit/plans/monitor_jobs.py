@@ -64,6 +64,15 @@ def run_offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pm.offer_price_history(pm.reconcile_offers(_pages(spark, data_dir), _catalogue(spark, data_dir)))
 
 
+def run_price_drop_alerts(spark: SparkSession, data_dir: str, min_drop: float | str = 0.1) -> DataFrame:
+    return pm.price_drop_alerts(pm.reconcile_offers(_pages(spark, data_dir), _catalogue(spark, data_dir)), min_drop)
+
+
+def run_competitor_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history is stored first: it is small, and the comparison reads it several times."""
+    return pm.competitor_price_gap(cut_lineage(run_offer_price_history(spark, data_dir)), _catalogue(spark, data_dir))
+
+
 def run_stock_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pm.stock_status_summary(pm.reconcile_offers(_pages(spark, data_dir), _catalogue(spark, data_dir)))
 
@@ -94,6 +103,10 @@ def run_return_threshold_test(spark: SparkSession, data_dir: str, alpha: float =
     return rt.overall_test(rates, alpha)
 
 
+def run_return_rate_alerts(spark: SparkSession, data_dir: str, limit: float = 3.0) -> DataFrame:
+    return rt.rate_alerts(_returns(spark, data_dir), limit)
+
+
 def _records(spark, data_dir):
     return read_table(spark, data_dir, "property_sales")
 
@@ -172,12 +185,16 @@ def run_boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_price_model_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 24 runs; the result rows replace this experiment's rows in the results table."""
-    results = pr.PriceExperiment.from_dir(spark, data_dir).run_grid()
-    path = job_output_path(spark, data_dir, "price_model_experiments")
-    write_partitioned(results.withColumn("experiment", F.lit("nested-samples-seed-7")).coalesce(1), path,
-                      ["experiment"])
-    return spark.read.parquet(path).filter(F.col("experiment") == "nested-samples-seed-7").drop("experiment")
+    """All 24 runs. Each run's row is written as soon as it ends and replaces the same run's earlier row."""
+    path = job_output_path(spark, data_dir, "price_model_runs")
+    for run_no, row in enumerate(pr.PriceExperiment.from_dir(spark, data_dir).run_grid(), 1):
+        result = spark.createDataFrame([row], pr.RUN_SCHEMA).coalesce(1)
+        write_partitioned(result.withColumn("run_no", F.lit(run_no)), path, ["run_no"])
+    return spark.read.parquet(path).drop("run_no")
+
+
+def run_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.price_forecast(run_property_features(spark, data_dir))
 
 
 def _runs(spark, data_dir):

@@ -324,3 +324,53 @@ rows_ AS (SELECT *, CASE install_support WHEN 'Y' THEN 1 WHEN 'N' THEN 2 END AS
 rates AS (SELECT brand, model, cohort, CAST(-sum(returns) AS BIGINT) AS events,
                  CAST(sum(unit_sales) AS BIGINT) AS trials FROM rows_ WHERE cohort IS NOT NULL GROUP BY ALL),
 """ + _test_tail("brand, model")
+
+PRICE_DROP_ALERTS_SQL = with_offers("""
+, history AS (
+  SELECT *, lag(crawl_date) OVER w AS prev_date, lag(price) OVER w AS prev_price
+  FROM reconciled WHERE found AND price IS NOT NULL
+  WINDOW w AS (PARTITION BY channel, brand, model ORDER BY crawl_date))
+SELECT channel, brand, model, crawl_date, price, prev_date, prev_price,
+       100 * CAST(prev_price - price AS DOUBLE) / CAST(prev_price AS DOUBLE) AS drop_pct, clearance
+FROM history WHERE price < prev_price * 0.9
+""")
+
+COMPETITOR_PRICE_GAP_SQL = with_offers("""
+, sizes AS (
+  SELECT channel, brand, model, size_inch FROM tracked_models
+  QUALIFY row_number() OVER (PARTITION BY channel, brand, model ORDER BY list_ord) = 1),
+prices AS (
+  SELECT channel, brand, model, crawl_date, size_inch, price
+  FROM reconciled JOIN sizes USING (channel, brand, model) WHERE found AND price IS NOT NULL),
+rivals AS (
+  SELECT p.channel, p.brand, p.model, p.crawl_date, r.brand AS rival_brand, r.model AS rival_model,
+         r.price AS rival_price
+  FROM prices p JOIN prices r ON r.channel = p.channel AND r.size_inch = p.size_inch AND r.brand <> p.brand
+                             AND r.crawl_date <= p.crawl_date
+  QUALIFY row_number() OVER (PARTITION BY p.channel, p.brand, p.model, p.crawl_date, r.brand, r.model
+                             ORDER BY r.crawl_date DESC) = 1),
+cheapest AS (
+  SELECT *, count(*) OVER (PARTITION BY channel, brand, model, crawl_date) AS n FROM rivals
+  QUALIFY row_number() OVER (PARTITION BY channel, brand, model, crawl_date
+                             ORDER BY rival_price, rival_brand, rival_model) = 1)
+SELECT channel, brand, model, crawl_date, size_inch, price, coalesce(n, 0) AS n_rivals, rival_brand, rival_model,
+       rival_price, CAST(price - rival_price AS DECIMAL(18,2)) AS gap,
+       100 * CAST(price - rival_price AS DOUBLE) / nullif(CAST(rival_price AS DOUBLE), 0) AS gap_pct
+FROM prices LEFT JOIN cheapest USING (channel, brand, model, crawl_date)
+""")
+
+RETURN_RATE_ALERTS_SQL = """WITH
+weekly AS (
+  SELECT brand, model, week_end, CAST(-sum(returns) AS BIGINT) AS events, CAST(sum(unit_sales) AS BIGINT) AS trials
+  FROM product_returns WHERE returns IS NOT NULL AND unit_sales IS NOT NULL GROUP BY ALL),
+rated AS (
+  SELECT w.*, w.events / nullif(w.trials, 0) AS rate,
+         (SELECT CAST(sum(e.events) AS DOUBLE) / nullif(sum(e.trials), 0) FROM weekly e
+          WHERE e.brand IS NOT DISTINCT FROM w.brand AND e.model IS NOT DISTINCT FROM w.model
+            AND e.week_end < w.week_end) AS base_rate
+  FROM weekly w),
+scored AS (
+  SELECT *, CASE WHEN base_rate > 0 AND base_rate < 1 AND trials > 0
+                 THEN (rate - base_rate) / sqrt(base_rate * (1 - base_rate) / trials) END AS z FROM rated)
+SELECT *, coalesce(z > 3, false) AS alert FROM scored
+"""

@@ -9,6 +9,7 @@ reduced to the first sighting per crawl run with a ``min(struct)`` aggregate, wh
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,16 +158,54 @@ def daily_price_report(reconciled: DataFrame, catalogue: DataFrame, run_date: Co
         "series", "size_inch", "found", "price", "status", "clearance", rank.cast("bigint").alias("report_rank"))
 
 
-def offer_price_history(reconciled: DataFrame) -> DataFrame:
-    """Price per found model and crawl date with the previous found price and the change."""
+def offer_price_history(reconciled: DataFrame, *extra: str) -> DataFrame:
+    """Price per found model and crawl date with the previous found price and the change, then ``extra`` columns."""
     found = reconciled.filter(F.col("found") & F.col("price").isNotNull())
     w = Window.partitionBy("channel", "brand", "model").orderBy("crawl_date")
     return found.select(
         "channel", "brand", "model", "crawl_date", "price",
-        F.lag("crawl_date").over(w).alias("prev_date"), F.lag("price").over(w).alias("prev_price"),
+        F.lag("crawl_date").over(w).alias("prev_date"), F.lag("price").over(w).alias("prev_price"), *extra,
     ).withColumn("price_change", (F.col("price") - F.col("prev_price")).cast(MONEY_TYPE))
 
 
+def price_drop_alerts(reconciled: DataFrame, min_drop: float | str = 0.1) -> DataFrame:
+    """Found prices more than ``min_drop`` (a share) below the previous found price, compared as exact decimals."""
+    kept_share = F.lit(1 - Decimal(str(min_drop)))
+    fell_by = (F.col("prev_price") - F.col("price")).cast("double")
+    return (offer_price_history(reconciled, "clearance").filter(F.col("price") < F.col("prev_price") * kept_share)
+            .select("channel", "brand", "model", "crawl_date", "price", "prev_date", "prev_price",
+                    F.try_divide(100 * fell_by, F.col("prev_price").cast("double")).alias("drop_pct"), "clearance"))
+
+
+def competitor_price_gap(history: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every found price against the cheapest other brand's model of the same size and channel, at the latest price
+    known on that day.
+
+    Each channel and size has a row per crawl date that lists its models' latest prices. The list is as long as the
+    catalogue at most, however many crawls there are.
+    """
+    sizes = tracked_models(catalogue).select("channel", "brand", "model", "size_inch")
+    prices = history.select("channel", "brand", "model", "crawl_date", "price").join(
+        sizes, ["channel", "brand", "model"])
+    shelf = ["channel", "size_inch"]
+    days = prices.select(*shelf, "crawl_date").distinct()
+    models = prices.select(*shelf, "brand", "model").distinct()
+    so_far = Window.partitionBy(*shelf, "brand", "model").orderBy("crawl_date")
+    known = (days.join(models, shelf)
+             .join(prices, [*shelf, "brand", "model", "crawl_date"], "left")
+             .withColumn("price", F.last("price", ignorenulls=True).over(so_far)).filter(F.col("price").isNotNull())
+             .groupBy(*shelf, "crawl_date").agg(F.collect_list(F.struct("price", "brand", "model")).alias("offers")))
+    rivals = F.filter(F.coalesce("offers", F.array()), lambda offer: offer["brand"] != F.col("brand"))
+    best = F.array_min("rivals")
+    gap = F.col("price") - F.col("rival_price")
+    return (prices.join(known, [*shelf, "crawl_date"], "left").withColumn("rivals", rivals)
+            .select("channel", "brand", "model", "crawl_date", "size_inch", "price",
+                    F.size("rivals").cast("bigint").alias("n_rivals"), best["brand"].alias("rival_brand"),
+                    best["model"].alias("rival_model"), best["price"].alias("rival_price"))
+            .withColumn("gap", gap.cast(MONEY_TYPE))
+            .withColumn("gap_pct", F.try_divide(100 * gap.cast("double"), F.col("rival_price").cast("double"))))
+
+
 def stock_status_summary(reconciled: DataFrame) -> DataFrame:
     found = F.col("found")
     n = lambda cond: F.count(F.when(cond, F.lit(1))).alias

@@ -9,9 +9,10 @@ partitioning, and needs no shuffle. Features are computed once and checkpointed
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -219,21 +220,64 @@ def assemble(features: DataFrame, segment: str) -> DataFrame:
     return model.transform(seg)
 
 
-def rmse(predictions: DataFrame) -> float:
-    return RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(predictions)
+def rmse(prediction: Column) -> Column:
+    return F.sqrt(F.avg((prediction - F.col("label")) ** 2))
 
 
-def fit_and_score(vectors: DataFrame, model_name: str, split: str | None = None) -> dict:
-    """Fits one model on the training rows, scores the test rows; returns counts, RMSE and wall seconds."""
-    split_col, make = MODELS[model_name]
-    split_col = split or split_col
-    train = vectors.filter(F.col(split_col))
-    test = vectors.filter(~F.col(split_col))
+def median_error(prediction: Column, n_rows: int) -> Column:
+    """Median distance between prediction and label over ``n_rows`` rows: the mean of the two middle ones. Memory is
+    bounded; ranks are exact for some hundred thousand rows and within a millionth of the rows beyond."""
+    n = max(n_rows, 1)
+    middle = [((n + 1) // 2 - 0.25) / n, (n // 2 + 0.75) / n]
+    ranks = F.percentile_approx(F.abs(prediction - F.col("label")), middle, 1_000_000)
+    return (ranks[0] + ranks[1]) / 2
+
+
+def fit_and_score(vectors: DataFrame, model_name: str) -> dict:
+    """Fits one model on the training rows and scores both sides of the split. Errors named ``mean_`` are those of
+    predicting the mean training label everywhere. ``seconds`` covers fit, prediction and scoring of the test rows."""
+    split, make = MODELS[model_name]
+    train, test = vectors.filter(F.col(split)), vectors.filter(~F.col(split))
+    known = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean"),
+                      F.stddev_pop("label").alias("spread")).first()
+    n_test = test.count()
+    prediction, mean = F.col("prediction"), F.lit(known["mean"])
     start = time.perf_counter()
     fitted = make().fit(train)
-    error = rmse(fitted.transform(test))
+    errors = fitted.transform(test).agg(
+        rmse(prediction).alias("rmse"), median_error(prediction, n_test).alias("median_error"),
+        median_error(mean, n_test).alias("mean_median_error")).first().asDict()
     seconds = time.perf_counter() - start
-    return {"n_train": train.count(), "n_test": test.count(), "rmse": float(error), "seconds": seconds}
+    train_rmse = fitted.transform(train).agg(rmse(prediction)).first()[0]
+    return {"n_train": known["n"], "n_test": n_test, **errors, "train_rmse": train_rmse,
+            "mean_train_rmse": known["spread"], "seconds": seconds}
+
+
+MODEL_COLUMNS = ["n_train", "n_test", "rmse", "median_error", "mean_median_error"]
+LASSO_COLUMNS = ["n_train", "n_test", "rmse", "train_rmse", "mean_train_rmse", "median_error", "mean_median_error"]
+RUN_SCHEMA = ("segment string, dataset_size string, model string, n_train bigint, n_test bigint, rmse double, "
+              "median_error double, mean_median_error double, seconds double")
+
+
+def price_forecast(features: DataFrame) -> DataFrame:
+    """Prices of each segment's latest year, forecast from earlier years alone.
+
+    Boosted trees predict the logarithm of the price, where a few absurd prices weigh little. A segment with a single year has nothing to learn from and gives no rows.
+    """
+    parts = []
+    for segment in SEGMENTS:
+        last = features.filter(F.col("segment") == segment).agg(F.max("year"), F.min("year")).first()
+        if last[0] == last[1]:
+            continue
+        vectors = assemble(features, segment)
+        train = vectors.filter((F.col("year") < last[0]) & (F.col("label") > 0)).withColumn("log_price", F.log("label"))
+        model = GBTRegressor(labelCol="log_price", maxIter=20, maxDepth=5, seed=11).fit(train)
+        parts.append(model.transform(vectors.filter(F.col("year") == last[0])).select(
+            "transaction_id", "segment", "year", F.col("label").alias("price"), F.exp("prediction").alias("forecast")))
+    if not parts:
+        return features.limit(0).select("transaction_id", "segment", "year", F.col("label").alias("price"),
+                                        F.col("label").alias("forecast"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 class PriceExperiment:
@@ -259,26 +303,26 @@ class PriceExperiment:
 
     def fit_model(self, model_name: str) -> DataFrame:
         """One model per segment on the full sample."""
+        columns = LASSO_COLUMNS if model_name == "Lasso Regression" else MODEL_COLUMNS
         rows = []
         for segment in SEGMENTS:
             vec = self.vectors(segment).persist()
             r = fit_and_score(vec, model_name)
             vec.unpersist()
-            rows.append((segment, r["n_train"], r["n_test"], r["rmse"]))
-        return self.spark.createDataFrame(rows, "segment string, n_train bigint, n_test bigint, rmse double")
+            rows.append((segment, *[r[c] for c in columns]))
+        types = ", ".join(f"{c} {'bigint' if c.startswith('n_') else 'double'}" for c in columns)
+        return self.spark.createDataFrame(rows, f"segment string, {types}")
 
-    def run_grid(self) -> DataFrame:
-        """Every (segment, sample size, model) run: counts, RMSE and the run's own wall time."""
-        rows = []
+    def run_grid(self) -> Iterator[tuple]:
+        """Every (segment, sample size, model) run as it ends: counts, errors and the run's own wall time. The vectors
+        are cached before the first run starts, so that it isn't charged for them."""
         for segment in SEGMENTS:
             vec = self.vectors(segment).persist()
+            vec.count()
             for size, frac in SAMPLE_FRACTIONS.items():
                 member = f"in_{size.rstrip('%')}"
                 sample = vec.filter(F.col(member))
                 for model_name in MODELS:
                     r = fit_and_score(sample, model_name)
-                    rows.append((segment, size, model_name, r["n_train"], r["n_test"], r["rmse"], r["seconds"]))
+                    yield (segment, size, model_name, *[r[c] for c in MODEL_COLUMNS], r["seconds"])
             vec.unpersist()
-        return self.spark.createDataFrame(
-            rows, "segment string, dataset_size string, model string, n_train bigint, n_test bigint, rmse double, "
-                  "seconds double")

@@ -7,7 +7,7 @@ approximation instead of a statistics library.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightkit.functions.stats import two_proportion_columns
@@ -70,3 +70,19 @@ def model_rate_test(returns: DataFrame, alpha: float = 0.05) -> DataFrame:
     rates = rows.groupBy("brand", "model", "cohort").agg(
         (-F.sum("returns")).cast("bigint").alias("events"), F.sum("unit_sales").cast("bigint").alias("trials"))
     return two_proportion_test(rates, alpha, by=("brand", "model"))
+
+
+def rate_alerts(returns: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Weekly return rate per model against the model's own earlier weeks: an alert is a rate more than ``limit``
+    standard errors above the earlier rate. Lines are summed per week before the window orders them."""
+    weekly = (returns.filter(F.col("returns").isNotNull() & F.col("unit_sales").isNotNull())
+              .groupBy("brand", "model", "week_end")
+              .agg((-F.sum("returns")).alias("events"), F.sum("unit_sales").alias("trials")))
+    earlier = Window.partitionBy("brand", "model").orderBy("week_end").rowsBetween(Window.unboundedPreceding, -1)
+    dated = lambda c: F.sum(F.when(F.col("week_end").isNotNull(), F.col(c))).over(earlier)
+    rated = weekly.select("*", F.try_divide("events", "trials").alias("rate"),
+                          F.try_divide(dated("events"), dated("trials")).alias("base_rate"))
+    base = F.col("base_rate")
+    z = F.when((base > 0) & (base < 1) & (F.col("trials") > 0),
+               (F.col("rate") - base) / F.sqrt(base * (1 - base) / F.col("trials")))
+    return rated.withColumn("z", z).withColumn("alert", F.coalesce(F.col("z") > limit, F.lit(False)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from insightkit.plans import market_share as ms
 from insightkit.plans import weekly_brief as wb
+from insightkit.sources.brief_export import parse_exports, snapshot_from_export
 from insightkit.sources.sales_export import clean_sales, sales_rejects, write_clean_sales, write_rejects
 from insightkit.sources.sinks import fresh_output_path, job_output_path, publish_tables, write_dated
 from insightkit.sources.tables import read_table
@@ -78,6 +79,15 @@ def run_weekly_brand_share_series(spark: SparkSession, data_dir: str) -> DataFra
     return ms.weekly_brand_share_series(_report(spark, data_dir))
 
 
+def run_outlet_share_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ms.outlet_share_series(_report(spark, data_dir))
+
+
+def run_weekly_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots of all stored brief exports, one row per file and entity."""
+    return snapshot_from_export(parse_exports(read_table(spark, data_dir, "brief_exports")))
+
+
 def run_outlet_rollup(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Outlet roll-up, also written under the run date (default: today)."""
     out = ms.outlet_rollup(ms.load_clean_sales(spark, data_dir))

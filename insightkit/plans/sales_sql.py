@@ -376,3 +376,13 @@ s AS (
 )
 SELECT *, CAST(CASE WHEN unit_share <> 0 THEN round_even(dollar_share / unit_share * 100.0, 0) END AS BIGINT) AS bpi FROM s
 """)
+
+OUTLET_SHARE_SERIES_SQL = with_sales("""
+, ob AS (SELECT week_end, outlet, brand, sum(units) AS units FROM clean GROUP BY ALL),
+ot AS (SELECT week_end, outlet, sum(units) AS units FROM ob GROUP BY ALL)
+SELECT c.week_end, o.outlet, t.brand, coalesce(b.units, 0) AS units,
+       100 * coalesce(b.units, 0) / nullif(m.units, 0) AS unit_share
+FROM week_calendar c CROSS JOIN (SELECT DISTINCT outlet FROM clean) o CROSS JOIN tracked t
+LEFT JOIN ob b ON b.week_end = c.week_end AND b.outlet IS NOT DISTINCT FROM o.outlet AND b.brand = t.brand
+LEFT JOIN ot m ON m.week_end = c.week_end AND m.outlet IS NOT DISTINCT FROM o.outlet
+""")

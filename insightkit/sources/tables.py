@@ -54,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("old_new", S), ("duration", S), ("paon", S), ("saon", S), ("street", S), ("locality", S),
         ("town_city", S), ("district", S), ("county", S), ("ppd_category", S), ("record_status", S),
     ),
+    "brief_exports": _schema(("line_id", L), ("file_name", S), ("line", S)),
     "experiment_runs": _schema(
         ("segment", S), ("dataset_size", S), ("model", S), ("rmse", D), ("seconds", D), ("cluster", S),
     ),

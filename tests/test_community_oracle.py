@@ -23,6 +23,7 @@ CASES = [
     ("site_mention_counts", jobs.run_site_mention_counts, sql.SITE_MENTION_COUNTS_SQL),
     ("url_domain_counts", jobs.run_url_domain_counts, sql.URL_DOMAIN_COUNTS_SQL),
     ("site_mentions_by_home", jobs.run_site_mentions_by_home, sql.SITE_MENTIONS_BY_HOME_SQL),
+    ("news_lean_study", jobs.run_news_lean_study, sql.NEWS_LEAN_STUDY_SQL),
 ]
 
 

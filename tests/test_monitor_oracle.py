@@ -11,6 +11,7 @@ CASES = [
     ("return_rate_test", jobs.run_return_rate_test, sql.RETURN_RATE_TEST_SQL),
     ("return_threshold_test", jobs.run_return_threshold_test, sql.RETURN_THRESHOLD_TEST_SQL),
     ("return_rate_by_model", jobs.run_return_rate_by_model, sql.RETURN_RATE_BY_MODEL_SQL),
+    ("return_rate_alerts", jobs.run_return_rate_alerts, sql.RETURN_RATE_ALERTS_SQL),
     ("transactions_screen", jobs.run_transactions_screen, sql.TRANSACTIONS_SCREEN_SQL),
     ("transaction_chunks", jobs.run_transaction_chunks, sql.TRANSACTION_CHUNKS_SQL),
     ("location_frequency", jobs.run_location_frequency, sql.LOCATION_FREQUENCY_SQL),

@@ -15,6 +15,8 @@ CASES = [
     ("offer_price_history", jobs.run_offer_price_history, sql.OFFER_PRICE_HISTORY_SQL),
     ("unseen_catalogue_models", jobs.run_unseen_catalogue_models, sql.UNSEEN_CATALOGUE_MODELS_SQL),
     ("latest_offer_stream", offer_stream.run_latest_offer_stream, sql.LATEST_OFFER_STREAM_SQL),
+    ("price_drop_alerts", jobs.run_price_drop_alerts, sql.PRICE_DROP_ALERTS_SQL),
+    ("competitor_price_gap", jobs.run_competitor_price_gap, sql.COMPETITOR_PRICE_GAP_SQL),
     ("daily_price_report", jobs.run_daily_price_report, sql.DAILY_PRICE_REPORT_SQL),
 ]
 

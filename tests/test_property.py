@@ -117,3 +117,21 @@ def test_models_beat_mean_predictor_on_planted_signal(spark):
             mean = vec.filter(F.col(split)).agg(F.avg("label")).first()[0]
             base = vec.filter(~F.col(split)).agg(F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2))).first()[0]
             assert result[segment].rmse < base, (model, segment, result[segment].rmse, base)
+
+
+def test_forecast_uses_earlier_years_only(spark):
+    features = pr.property_features(pr.screen_transactions(_planted_records(spark))).checkpoint()
+    got = pr.price_forecast(features).toPandas().set_index("transaction_id")
+    dearer = features.withColumn("label", F.when(F.col("year") == 2024, F.col("label") * 9).otherwise(F.col("label")))
+    again = pr.price_forecast(dearer).toPandas().set_index("transaction_id")
+    assert set(got.year) == {2024} and len(got) == features.filter("year = 2024").count()
+    assert (got.forecast - again.forecast.loc[got.index]).abs().max() < 1e-6
+    median = {r.segment: r.m for r in features.filter("year = 2023").groupBy("segment").agg(
+        F.median("label").alias("m")).collect()}
+    assert (got.forecast - got.price).abs().median() < (got.segment.map(median) - got.price).abs().median()
+
+
+def test_median_error_is_the_exact_median(spark):
+    for labels in ([5.0], [1.0, 9.0], [4.0, 1.0, 30.0], [8.0, 2.0, 2.0, 7.0]):
+        rows = spark.createDataFrame([(v,) for v in labels], "label double")
+        assert rows.agg(pr.median_error(F.lit(0.0), len(labels))).first()[0] == pd.Series(labels).median()

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from insightkit.plans import sales_jobs
 from insightkit.sources import files
+from insightkit.sources.brief_export import parse_exports, snapshot_from_export
 from insightkit.sources.sinks import read_csv, write_csv
 from tests.conftest import data_dir
 
@@ -62,3 +63,19 @@ def test_value_map_wide_layout(spark, scratch_dir):
     assert len(manifest) == 14
     assert manifest["brand_share_by_size_wide"] * 5 == manifest["brand_share_by_size"]
     assert manifest["volume_table_wide"] * 5 == manifest["volume_table"] * 2
+
+
+def test_brief_exports_keep_entity_lines(spark):
+    # Made-up exports: one with preamble, market total, gaps and a source line; one that breaks off early.
+    label = "Brand," + ",".join(["Jul 09 2023 - Jul 15 2023"] * 3 + ["Jul 16 2023 - Jul 22 2023"] + ["x"] * 20)
+    total = 'Grand Total,1,"$2,000",n/a,"$4,500",5,6,' + ",".join(str(i) for i in range(7, 25))
+    lines = ["Weekly, by brand", None, ",Dollars,,,", label, total, "Acme" + "," * 23 + ",9.5", '"Source: panel, weekly"']
+    rows = [(i, "a.csv", line) for i, line in enumerate(lines)] + [(90, "b.csv", "Weekly, by brand")]
+    exports = parse_exports(spark.createDataFrame(rows, "line_id bigint, file_name string, line string"))
+    got = {r.entity: r for r in snapshot_from_export(exports).collect()}
+    assert got.keys() == {"Industry", "Acme"}
+    industry = got["Industry"]
+    assert (industry.dollars_ly, industry.dollars_lw, industry.dollars_cur, industry.dollars_ytd) == (2000, None, 4500, 6)
+    assert (industry.units_ly, industry.units_ytd, industry.unit_share_ytd) == (8, 12, 24)
+    assert str(industry.week_end) == "2023-07-22"
+    assert got["Acme"].unit_share_ytd == 9.5 and got["Acme"].dollars_cur is None
