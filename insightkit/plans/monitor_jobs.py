@@ -129,15 +129,20 @@ def run_transaction_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the records into the current table keyed by transaction_id (built from scratch the first time):
-    deletes remove rows, changes replace them, and a rerun with the same input changes nothing. The merged
-    table is checkpointed before it replaces the files it was read from."""
+    deletes remove rows for good, changes replace them, and a rerun with the same input changes nothing. The ids of all
+    deletes are kept beside the table, so that later records can't bring a transaction back. Both tables are
+    checkpointed before they replace the files they were read from."""
     records = pr.with_table_order(_records(spark, data_dir))
-    path = job_output_path(spark, data_dir, "current_transactions")
-    if path_exists(spark, path):
-        current = pr.merge_current(spark.read.parquet(path), records)
-    else:
-        current = pr.apply_changes(records)
-    cut_lineage(current).write.mode("overwrite").parquet(path)
+    root = job_output_path(spark, data_dir, "current_records")
+    path, deletes = f"{root}/current", f"{root}/deleted"
+    deleted = records.filter(F.col("record_status") == "D").select(F.col("transaction_id").alias("deleted_id"))
+    if path_exists(spark, deletes):
+        deleted = deleted.unionByName(spark.read.parquet(deletes))
+    deleted = cut_lineage(deleted.distinct())
+    current = pr.merge_current(spark.read.parquet(path), records) if path_exists(spark, path) else pr.apply_changes(records)
+    current = cut_lineage(current.join(deleted, F.col("transaction_id").eqNullSafe(F.col("deleted_id")), "left_anti"))
+    deleted.write.mode("overwrite").parquet(deletes)
+    current.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

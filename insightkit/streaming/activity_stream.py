@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightkit.plans.community import DEFAULT_CUTOFF, classify_posts
-from insightkit.sources.sinks import job_output_path
+from insightkit.sources.sinks import fresh_output_path
 from insightkit.sources.tables import read_stream
 from insightkit.streaming.upsert import read_upserted, upsert_batch
 
-# Layout version of the stream's table and checkpoint; a new version starts from a fresh checkpoint.
-STATE_VERSION = 2
 KEYS = ["community", "author"]
 
 
@@ -39,8 +37,11 @@ def start_activity_stream(spark: SparkSession, data_dir: str, table_path: str, c
 
 
 def run_activity_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Processes every available export line through the stream, then returns the activity table."""
-    root = f"{job_output_path(spark, data_dir, 'activity_stream')}/v{STATE_VERSION}"
+    """Processes every available export line through the stream, then returns the activity table.
+
+    Each call starts from an empty state, since a stream ignores changes in files that it has read before. To go on from
+    an earlier state, start the stream with its table and checkpoint."""
+    root = fresh_output_path(spark, data_dir, "activity_stream")
     query = start_activity_stream(spark, data_dir, f"{root}/table", f"{root}/_checkpoint")
     query.awaitTermination()
     return read_upserted(spark, f"{root}/table").select("community", "author", "n_posts", "last_retrieved")

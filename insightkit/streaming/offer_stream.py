@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightkit.plans.price_monitor import all_offers, tracked_models
-from insightkit.sources.sinks import job_output_path
+from insightkit.sources.sinks import fresh_output_path
 from insightkit.sources.tables import read_stream, read_table
 from insightkit.streaming.upsert import read_upserted, upsert_batch
 
-# Layout version of the stream's table and checkpoint; a new version starts from a fresh checkpoint.
-STATE_VERSION = 2
 KEYS = ["channel", "brand", "model"]
 
 
@@ -47,8 +45,11 @@ def start_offer_stream(spark: SparkSession, data_dir: str, table_path: str, chec
 
 
 def run_latest_offer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams every stored page, then returns the current price-and-status table."""
-    root = f"{job_output_path(spark, data_dir, 'latest_offer_stream')}/v{STATE_VERSION}"
+    """Streams every stored page, then returns the current price-and-status table.
+
+    Each call starts from an empty state, since a stream ignores changes in files that it has read before. To go on from
+    an earlier state, start the stream with its table and checkpoint."""
+    root = fresh_output_path(spark, data_dir, "latest_offer_stream")
     query = start_offer_stream(spark, data_dir, f"{root}/table", f"{root}/_checkpoint")
     query.awaitTermination()
     return read_upserted(spark, f"{root}/table").select(*KEYS, "crawled_at", "price", "status", "clearance",

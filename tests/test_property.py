@@ -135,3 +135,15 @@ def test_median_error_is_the_exact_median(spark):
     for labels in ([5.0], [1.0, 9.0], [4.0, 1.0, 30.0], [8.0, 2.0, 2.0, 7.0]):
         rows = spark.createDataFrame([(v,) for v in labels], "label double")
         assert rows.agg(pr.median_error(F.lit(0.0), len(labels))).first()[0] == pd.Series(labels).median()
+
+
+def test_deleted_transactions_stay_deleted(spark, scratch_dir):
+    # Made-up batches: the second one changes a transaction that the first one deleted.
+    rest = (dt.datetime(2020, 1, 1), "AB1 1AA", "T", "N", "F", "1", None, None, None, "KINGSMERE", "D", "C", "A")
+    batches = [[("{T1}", 100, *rest, "A"), ("{T1}", 100, *rest, "D"), ("{T2}", 200, *rest, "A")],
+               [("{T1}", 150, *rest, "C"), ("{T2}", 250, *rest, "C")], [("{T1}", 160, *rest, "C")]]
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMAS["property_sales"]).coalesce(1).write.mode("overwrite").parquet(
+            f"{scratch_dir}/property_sales.parquet")
+        current = jobs.run_current_transactions(spark, scratch_dir)
+    assert [(r.transaction_id, r.price) for r in current.collect()] == [("{T2}", 250)]

@@ -57,3 +57,11 @@ def test_offer_stream_matches_batch_latest(spark, scratch_dir):
     from insightkit.plans.price_monitor import all_offers
     expected = offer_stream.flatten(offer_stream.latest_offers(all_offers(pages), catalogue))
     assert _rows(got) == _rows(expected)
+
+
+def test_activity_counts_follow_a_rewritten_file(spark, scratch_dir):
+    posts = pq.read_table(f"{data_dir('sf0.001')}/forum_posts.parquet")
+    for n_lines in (300, posts.num_rows):
+        pq.write_table(posts.slice(0, n_lines), f"{scratch_dir}/forum_posts.parquet")
+        got = activity_stream.run_activity_stream_counts(spark, scratch_dir)
+        assert _rows(got) == _rows(activity_stream.activity_counts(read_table(spark, scratch_dir, "forum_posts")))
