@@ -45,10 +45,16 @@ def start_weights(layout: Layout, counts: np.ndarray, seed: int = 7) -> dict[str
     }
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
-    return x
+def _errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Turns logits into their probabilities, less one at each row's chosen column; returns the log probabilities there."""
+    place = (np.arange(len(chosen)), chosen)
+    logits -= logits.max(axis=1, keepdims=True)
+    found = logits[place]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    logits /= total[:, None]
+    logits[place] -= 1
+    return found - np.log(total)
 
 
 def _log_of(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -107,33 +113,34 @@ class Network:
         w, n, size = self.weights, HIDDEN, self.layout.size
         before, after, gates = self.states(symbols, begins, state)
         flat, symbol, used = before.reshape(-1, n), symbols.ravel(), real.ravel()
-        classes, every = self.layout.class_of(symbol), np.arange(symbol.size)
+        classes = self.layout.class_of(symbol)
         grad = {name: np.zeros_like(w[name]) for name in _NAMES}
-        logits = _log_softmax(flat @ w["out"] + w["out_bias"])
-        loss = -float(logits[every, classes][used].sum())
-        error = np.exp(logits)
-        error[every, classes] -= 1
+        error = flat @ w["out"] + w["out_bias"]
+        loss = -float(_errors(error, classes)[used].sum())
         error *= used[:, None]
         grad["out"], grad["out_bias"] = flat.T @ error, error.sum(axis=0)
         to_state = error @ w["out"].T
         for c, rows in self._word_rows(np.where(used, classes, self.layout.classes)):
-            inner = _log_softmax(flat[rows] @ w["member"][c] + w["member_bias"][c])
-            place = (np.arange(len(rows)), symbol[rows] % size)
-            loss -= float(inner[place].sum())
-            inner = np.exp(inner)
-            inner[place] -= 1
-            grad["member"][c], grad["member_bias"][c] = flat[rows].T @ inner, inner.sum(axis=0)
+            here = flat[rows]
+            inner = here @ w["member"][c] + w["member_bias"][c]
+            loss -= float(_errors(inner, symbol[rows] % size).sum())
+            grad["member"][c], grad["member_bias"][c] = here.T @ inner, inner.sum(axis=0)
             to_state[rows] += inner @ w["member"][c].T
         to_state = to_state.reshape(before.shape)
-        back = np.zeros_like(state)
+        back, at_inputs = np.zeros_like(state), np.empty((*symbols.shape, 3 * n), state.dtype)
+        recur = np.ascontiguousarray(w["recur"].T)
         for t in range(len(symbols) - 1, -1, -1):
             keep, reset, new, pre = gates[t]
             at_new = back * (1 - keep) * (1 - new * new)
             at_gates = np.concatenate((back * (before[t] - new) * keep * (1 - keep), at_new * pre * reset * (1 - reset), at_new), axis=1)
-            np.add.at(grad["embed"], symbols[t], at_gates)
+            at_inputs[t] = at_gates
             at_gates[:, 2 * n :] *= reset
             grad["recur"] += before[t].T @ at_gates
-            back = (back * keep + at_gates @ w["recur"].T + to_state[t]) * ~begins[t][:, None]
+            back = (back * keep + at_gates @ recur + to_state[t]) * ~begins[t][:, None]
+        order = np.argsort(symbol, kind="stable")
+        ordered = symbol[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        grad["embed"][ordered[starts]] = np.add.reduceat(at_inputs.reshape(-1, 3 * n)[order], starts, axis=0)
         return grad, after, loss
 
 
@@ -180,9 +187,17 @@ def train(network: Network, texts: Iterable[np.ndarray], lanes: int = 64, rate:
         grad, state[used], _ = network.gradients(symbols, begins, real, state[used])
         seen += int(real.sum())
         for name in _NAMES:
-            g = grad[name] / np.float32(real.sum())
-            first[name] += np.float32(0.1) * (g - first[name])
-            second[name] += np.float32(0.01) * (g * g - second[name])
-            scale = np.float32(rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step))
-            weights[name] -= scale * first[name] / (np.sqrt(second[name]) + np.float32(1e-6))
+            g, mean, square = grad[name], first[name], second[name]
+            g *= np.float32(1 / real.sum())
+            mean *= np.float32(0.9)
+            mean += np.float32(0.1) * g
+            g *= g
+            g *= np.float32(0.01)
+            square *= np.float32(0.99)
+            square += g
+            np.sqrt(square, out=g)
+            g += np.float32(1e-6)
+            np.divide(mean, g, out=g)
+            g *= np.float32(rate * np.sqrt(1 - 0.99**step) / (1 - 0.9**step))
+            weights[name] -= g
     return seen

@@ -3,7 +3,7 @@
 Words are counted over all training documents. The commonest are predicted one by one, the next commonest by classes of
 like topic and frequency, and all others by one class; within a class, counts tell words apart. The network reads
 documents side by side and carries its state through each to its end. Every task trains a copy on its part of the training
-documents, and the copies are averaged.
+documents, and the copies are averaged; each training document is read once.
 """
 
 from __future__ import annotations
@@ -30,9 +30,12 @@ COMMON_COUNT = 5
 WORD_CLASSES = CLASS_SIZE = 32
 #: Documents of like common words form a topic; each topic has this many frequency classes.
 TOPICS, FREQUENCIES = 6, 4
-TOPIC_SAMPLE, TOPIC_WORDS = 2_000, 256
-#: Share of the training documents that the network trains on in each round.
-ROUNDS = (0.008, 0.008)
+TOPIC_WORDS = 256
+#: Documents among which the topics' starting points are sought; all documents then settle the topics, in so many passes at most.
+TOPIC_STARTS, TOPIC_PASSES = 2_000, 12
+#: Shares of the training documents in each round, all of them together. Copies that start from better weights stay closer
+#: to each other, so later rounds can have more of them.
+ROUNDS = (1 / 64, 3 / 64, 12 / 64, 48 / 64)
 #: Tokens for one of the copies that train side by side.
 TRAINER_TOKENS = 1_000_000
 LANES = 160
@@ -55,56 +58,89 @@ class Topics:
     def __post_init__(self) -> None:
         self.known = frozenset(self.words).__contains__
 
-    def of(self, words: list[bytes]) -> int:
+    def vector(self, words: list[bytes]) -> np.ndarray:
         counts = Counter(filter(self.known, words))
-        vector = np.sqrt(np.array([counts[w] for w in self.words], np.float32))
-        return int((self.centres @ vector).argmax()) if len(self.words) else 0
+        return np.sqrt(np.array([counts[w] for w in self.words], np.float32))
+
+    def of(self, words: list[bytes]) -> int:
+        return int((self.centres @ self.vector(words)).argmax()) if len(self.words) else 0
+
 
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
-def _topics(docs: DataFrame) -> Topics:
-    """Groups a bounded sample of documents by their common words (spherical k-means)."""
-    share = min(1.0, TOPIC_SAMPLE / max(1, docs.count()))
 
-    def common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _topics(docs: DataFrame, words: list[bytes]) -> Topics:
+    """Groups all documents by these words (spherical k-means)."""
+    topics = Topics(words, np.zeros((TOPICS, len(words)), np.float32))
+    if not words:
+        return topics
+
+    def to_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(w, n, i) for i, text in zip(batch["place"], batch["text"])
-                                for w, n in Counter(_words(text)).most_common(60)], columns=["word", "n", "place"])
-
-    place = F.xxhash64("text")
-    rows = docs.select("text", place.alias("place")).filter(F.pmod("place", F.lit(1 << 20)) < int(share * (1 << 20))).dropDuplicates(
-        ["place"]).mapInPandas(common, "word binary, n int, place long").toPandas()
-    if rows.empty:
-        return Topics([], np.zeros((TOPICS, 0), np.float32))
-    rows["word"] = rows["word"].map(bytes)
-    total = rows.groupby("word")["n"].sum().sort_index().sort_values(ascending=False, kind="stable")
-    table = rows[rows["word"].isin(total.index[:TOPIC_WORDS])].pivot_table(index="place", columns="word", values="n", fill_value=0).sort_index()
-    unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-    vectors = unit(np.sqrt(table.to_numpy(np.float32)))
-    centres = vectors[:1]
-    while len(centres) < min(TOPICS, len(vectors)):  # each next centre is the document farthest from those so far
-        centres = np.vstack((centres, vectors[(vectors @ centres.T).max(axis=1).argmin()]))
-    for _ in range(20):
-        nearest = (vectors @ centres.T).argmax(axis=1)
-        centres = unit(np.stack([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))]))
-    return Topics(list(table.columns), centres.astype(np.float32))
+            yield pd.DataFrame({"vector": [topics.vector(_words(text)).tobytes() for text in batch["text"]]})
+
+    vectors = stored(docs.select("text").mapInPandas(to_vectors, "vector binary"), "text-vectors")
+    read = lambda column: _unit(np.frombuffer(b"".join(column), np.float32).reshape(-1, len(words)))
+    starts = read(r[0] for r in vectors.distinct().orderBy(F.xxhash64("vector"), "vector").limit(TOPIC_STARTS).collect())
+    centres = starts[:1]
+    while len(centres) < min(TOPICS, len(starts)):  # each next centre is the document farthest from those so far
+        centres = np.vstack((centres, starts[(starts @ centres.T).max(axis=1).argmin()]))
+    for _ in range(TOPIC_PASSES):
+        shared = docs.sparkSession.sparkContext.broadcast(centres)
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = np.zeros(shared.value.shape)
+            for batch in batches:
+                if len(batch):
+                    found = read(batch["vector"])
+                    sums += np.eye(len(sums), dtype=np.float32)[(found @ shared.value.T).argmax(axis=1)].T @ found
+            topic, word = np.nonzero(sums)
+            yield pd.DataFrame({"topic": topic, "word": word, "total": sums[topic, word]})
+
+        totals = vectors.mapInPandas(add, "topic int, word int, total double").groupBy("topic", "word").agg(F.sum("total").alias("total")).toPandas()
+        sums = np.zeros(centres.shape)
+        sums[totals["topic"], totals["word"]] = totals["total"]
+        before, centres = centres, np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres).astype(np.float32)
+        if np.abs(centres - before).max() < 1e-3:
+            break
+    return Topics(words, centres)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Rows (word, n, topic) for all words of all texts and the document end."""
-    shared = docs.sparkSession.sparkContext.broadcast(_topics(docs))
+    """Rows (word, n) for all words of all texts and the document end."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = Counter()
+            for text in batch["text"]:
+                counts.update(_words(text))
+            yield pd.DataFrame({"word": list(counts), "n": np.fromiter(counts.values(), np.int64, len(counts))})
+
+    return stored(docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def _word_topics(docs: DataFrame, words: list[bytes]) -> np.ndarray:
+    """For each word, the topic whose documents hold it most often."""
+    shared = docs.sparkSession.sparkContext.broadcast((words, _topics(docs, words[:TOPIC_WORDS])))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, topics = shared.value
+        index, sums = {w: i for i, w in enumerate(known)}, np.zeros((len(known), TOPICS), np.int64)
         for batch in batches:
-            by_topic = [Counter() for _ in range(TOPICS)]
             for text in batch["text"]:
-                words = _words(text)
-                by_topic[shared.value.of(words)].update(words)
-            for topic, counts in enumerate(by_topic):
-                if counts:
-                    yield pd.DataFrame({"word": list(counts), "n": np.fromiter(counts.values(), np.int64, len(counts)), "topic": topic})
+                found = _words(text)
+                places = [index[w] for w in found if w in index]
+                np.add.at(sums[:, topics.of(found)], places, 1)
+        seen = np.flatnonzero(sums.any(axis=1))
+        yield pd.DataFrame({"word": seen} | {f"n{k}": sums[seen, k] for k in range(TOPICS)})
 
-    return stored(docs.select("text").mapInPandas(count, "word binary, n long, topic int").groupBy("word").agg(
-        F.sum("n").alias("n"), (F.max(F.col("n") * TOPICS + F.col("topic")) % TOPICS).cast("int").alias("topic")), "word-counts")
+    names, found = [f"n{k}" for k in range(TOPICS)], np.zeros(len(words), int)
+    if words:
+        rows = docs.select("text").mapInPandas(count, "word int, " + ", ".join(f"{n} long" for n in names)).groupBy("word").agg(
+            *[F.sum(n).alias(n) for n in names]).toPandas()
+        found[rows["word"]] = rows[names].to_numpy().argmax(axis=1)
+    return found
 
 
 @dataclass
@@ -137,13 +173,14 @@ class Vocabulary:
         return found
 
     @classmethod
-    def of(cls, counted: DataFrame) -> Vocabulary:
+    def of(cls, docs: DataFrame, counted: DataFrame) -> Vocabulary:
         totals = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         rows = counted.filter(F.col("n") >= COMMON_COUNT).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
         single, rank = WORD_CLASSES * CLASS_SIZE, np.arange(len(rows))
         band = np.minimum(np.log2(np.maximum(rank, single) / single) * FREQUENCIES / np.log2(COMMON_WORDS / single), FREQUENCIES - 1).astype(int)
-        symbols = np.where(rank < single, rank, single + rows["topic"].to_numpy(int) * FREQUENCIES + band)
-        return cls([bytes(w) for w in rows["word"]], rows["n"].to_numpy(np.int64), symbols, totals[0], totals[1])
+        words = [bytes(w) for w in rows["word"]]
+        symbols = np.where(rank < single, rank, single + _word_topics(docs, words) * FREQUENCIES + band)
+        return cls(words, rows["n"].to_numpy(np.int64), symbols, totals[0], totals[1])
 
 
 def _trained(docs: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
@@ -194,7 +231,7 @@ def score_documents(docs: DataFrame, folds: int = 7, fold: int = 2, id_column: s
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     learned = rows.filter(~apart)
     counted = count_words(learned)
-    vocabulary = Vocabulary.of(counted)
+    vocabulary = Vocabulary.of(learned, counted)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, _trained(learned, vocabulary)))
     id_type = rows.schema["id"].dataType.simpleString()
 

@@ -133,3 +133,11 @@ def test_language_model_counts_and_probabilities(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(w in counts for w in own), n)
         assert abs(r["base_score"] - sum(log10((counts[w] + 1) / (n + v + 1)) for w in own)) < 1e-6
         assert r["score"] < 0
+
+
+def test_language_model_learns_word_order_from_all_documents(spark):
+    cycle = [f"w{i}" for i in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(cycle[(i + k) % 12] for k in range(200)), "s") for i in range(600)], DOCS)
+    rows = [r for r in language_model.score_documents(docs).collect() if r["held_out"]]
+    assert sum(language_model.ROUNDS) == 1
+    assert len(rows) > 50 and sum(r["score"] for r in rows) > 0.5 * sum(r["base_score"] for r in rows)
