@@ -25,6 +25,8 @@ UNSEEN = frozenset("head script style template title noscript iframe noembed nof
 BLOCKS = dict.fromkeys("address article aside body center details dd dialog dir div dl dt fieldset figcaption figure footer "
                        "form header html legend li main nav section summary tr option optgroup".split(), 0) | dict.fromkeys(
     "blockquote h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split(), 1)
+#: Elements that may stand in a head; any other start tag, and text, ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 #: A start tag closes these open elements, but none beyond the given borders.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -95,6 +97,8 @@ class _Page:
         self.lists: list[int | None] = []
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open and self.open[-1] == "head" and tag not in IN_HEAD:
+            self._close()
         if tag in IMPLIED_ENDS:
             self._imply_end(*IMPLIED_ENDS[tag])
         if tag in BLOCKS and tag not in ("tr", "option", "html", "body"):
@@ -145,6 +149,8 @@ class _Page:
                 return
 
     def text(self, value: str) -> None:
+        if self.open and self.open[-1] == "head" and value.strip(" \t\n\r\f"):
+            self._close()
         if not self.hidden and value:
             self.out[-1].text(unescape(value) if "&" in value else value, kept="pre" in self.open or "textarea" in self.open)
 

@@ -86,6 +86,8 @@ def test_archives_give_pages_back(spark, scratch_dir):
     ("<ul><li>x<li>y<ol start=3><li>n</ol></ul>", "- x\n- y\n  3. n"),
     ("<table><tr><td>a<td>long<tr><td>bbb<td>c</table>", "a    long\nbbb  c"),
     ("a<script>if (1<2) {'</p>'}</script><b hidden>no</b><i style='display: none'>no</i> b", "a b"),
+    ("<html><head><title>T</title><p>Hello", "Hello"), ("<head><meta charset=utf-8>\n<style>b {}</style> Hello <b>you</b>", "Hello you"),
+    ("<head><noscript><img src=x>no</noscript><title>T</title></head>Hello", "Hello"),
     ("<pre>k\n  l</pre>", "k\n  l"), ("a < b <unclosed", "a < b <unclosed"), ("<div>" * 3000 + "deep", "deep"),
 ])
 def test_visible_text(html, text):
