@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from insightkit.llm.shared import read_table
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^>"'])*+)>""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_START = re.compile(r"""start\s*=\s*["']?(-?\d+)""", re.I)
+_INTEGER = re.compile(r"\s*([-+]?\d+)")
+_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their own end tag.
@@ -40,6 +41,32 @@ SCOPES = frozenset("table td th".split())
 COLUMN_WIDTH = 40
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Values by lower-case name; of repeated names, the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _hides(source: str) -> bool:
+    """Whether an element with these attributes is hidden, by ``hidden`` or by its own style."""
+    lower = source.lower()
+    if "hidden" not in lower and "style" not in lower:
+        return False
+    attributes = _attributes(source)
+    if "hidden" in attributes:
+        return True
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in _CSS_COMMENT.sub("", attributes.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, important, _ = value.partition("!")
+        name = name.strip()
+        if important or not style.get(name, (False,))[0]:  # the last one counts, but important ones before others
+            style[name] = bool(important), value.strip()
+    return style.get("display", ("", ""))[1] == "none" or style.get("visibility", ("", ""))[1] == "hidden"
+
+
 class _Lines:
     """Text under construction: words flow into the last line until a block begins or ends."""
 
@@ -114,7 +141,7 @@ class _Page:
         self.open.append(tag)
         if self.hidden:
             return
-        if tag in UNSEEN or "hidden" in attributes.lower() and _HIDDEN.search(attributes) or "none" in attributes and _HIDDEN.search(attributes):
+        if tag in UNSEEN or _hides(attributes):
             self.hidden = len(self.open)
             return
         if tag in BLOCKS:
@@ -123,7 +150,7 @@ class _Page:
         if tag in ("ul", "menu"):
             self.lists.append(None)
         elif tag == "ol":
-            first = _START.search(attributes)
+            first = _INTEGER.match(_attributes(attributes).get("start", ""))
             self.lists.append(int(first[1]) if first else 1)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None

@@ -88,6 +88,9 @@ def test_archives_give_pages_back(spark, scratch_dir):
     ("a<script>if (1<2) {'</p>'}</script><b hidden>no</b><i style='display: none'>no</i> b", "a b"),
     ("<html><head><title>T</title><p>Hello", "Hello"), ("<head><meta charset=utf-8>\n<style>b {}</style> Hello <b>you</b>", "Hello you"),
     ("<head><noscript><img src=x>no</noscript><title>T</title></head>Hello", "Hello"),
+    ('<a title="a hidden gem">x</a> <b data-title="The hidden cost">y</b> <i class="card hidden md:flex">z</i>', "x y z"),
+    ("a<b class=x HIDDEN>no</b><i hidden=''>no</i><u style='color: red; Display:none !important'>no</u><s style=visibility:hidden>no</s>", "a"),
+    ('<b title="style=\'display:none\'">x</b> <b style="display:none; display:inline">y</b>', "x y"),
     ("<pre>k\n  l</pre>", "k\n  l"), ("a < b <unclosed", "a < b <unclosed"), ("<div>" * 3000 + "deep", "deep"),
 ])
 def test_visible_text(html, text):
