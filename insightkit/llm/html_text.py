@@ -21,7 +21,12 @@ _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = frozenset("head script style template title noscript iframe noembed noframes datalist object svg math".split())
+UNSEEN = frozenset("head script style template title noscript iframe noembed noframes datalist object".split())
+#: Parts of drawings and formulas that aren't drawn where they stand.
+UNDRAWN = frozenset("defs metadata desc title style script symbol clippath mask marker pattern lineargradient radialgradient filter "
+                    "annotation annotation-xml".split())
+#: Elements in drawings and formulas that hold HTML again.
+HTML_INSIDE = frozenset("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
 #: Blocks, with the empty lines around them.
 BLOCKS = dict.fromkeys("address article aside body center details dd dialog dir div dl dt fieldset figcaption figure footer "
                        "form header html legend li main nav section summary tr option optgroup".split(), 0) | dict.fromkeys(
@@ -36,7 +41,10 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
 #: End tags don't reach out of these elements.
-SCOPES = frozenset("table td th".split())
+SCOPES = frozenset("table td th foreignobject mi mo mn ms mtext annotation-xml".split())
+#: HTML elements that end an open drawing or formula.
+BREAKOUT = frozenset(BLOCKS) | frozenset("b big br code em embed head i img listing meta nobr ruby s small span strong strike sub sup tt u var "
+                                         "td th thead tbody tfoot".split())
 #: Table columns are padded up to this width; longer cells push the rest of their row to the right.
 COLUMN_WIDTH = 40
 
@@ -122,10 +130,37 @@ class _Page:
         self.out = [_Lines()]
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []
+        self.foreign: list[tuple[int, str]] = []  # depths at which drawings, their labels, formulas or HTML in them began
+
+    def in_foreign(self) -> bool:
+        """Whether the next element belongs to a drawing or formula rather than to HTML."""
+        return bool(self.foreign) and self.foreign[-1][1] != "html"
+
+    def _start_foreign(self, tag: str, attributes: str) -> None:
+        last = None
+        for last in _ATTRIBUTE.finditer(attributes):
+            pass
+        if attributes.endswith("/") and not (last and last.end() == len(attributes)):  # else the slash ends a value
+            return
+        self.open.append(tag)
+        if tag in HTML_INSIDE:
+            self.foreign.append((len(self.open), "html"))
+        elif tag in ("svg", "math", "text"):
+            self.foreign.append((len(self.open), tag))
+        if not self.hidden:
+            if tag in UNDRAWN or _hides(attributes):
+                self.hidden = len(self.open)
+            elif tag == "text":
+                self.out[-1].text(" ")
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open and self.open[-1] == "head" and tag not in IN_HEAD:
             self._close()
+        while tag in BREAKOUT and self.in_foreign():
+            self._close()
+        if tag in ("svg", "math") or self.in_foreign():
+            self._start_foreign(tag, attributes)
+            return
         if tag in IMPLIED_ENDS:
             self._imply_end(*IMPLIED_ENDS[tag])
         if tag in BLOCKS and tag not in ("tr", "option", "html", "body"):
@@ -172,12 +207,14 @@ class _Page:
                 while len(self.open) >= depth:
                     self._close()
                 return
-            if self.open[depth - 1] in SCOPES and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
+            if self.open[depth - 1] in SCOPES and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html", "svg", "math"):
                 return
 
     def text(self, value: str) -> None:
         if self.open and self.open[-1] == "head" and value.strip(" \t\n\r\f"):
             self._close()
+        if self.in_foreign() and (self.foreign[-1][1] == "svg" or not value.strip()):
+            return  # drawings show text in labels only, and formulas no space between their parts
         if not self.hidden and value:
             self.out[-1].text(unescape(value) if "&" in value else value, kept="pre" in self.open or "textarea" in self.open)
 
@@ -197,6 +234,9 @@ class _Page:
 
     def _close(self) -> None:
         depth, tag = len(self.open), self.open.pop()
+        if self.foreign and self.foreign[-1][0] == depth:
+            if self.foreign.pop()[1] == "text" and not self.hidden:
+                self.out[-1].text(" ")
         if self.hidden:
             if self.hidden == depth:
                 self.hidden = 0
@@ -225,8 +265,9 @@ def render(html: str | None) -> str:
         if tag[1]:
             page.end(name)
             continue
+        raw = name in RAW and not page.in_foreign()
         page.start(name, tag[3])
-        if name in RAW:
+        if raw:
             close = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(html, at)
             page.text(html[at : close.start() if close else len(html)])
             page.end(name)

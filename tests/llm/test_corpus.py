@@ -91,6 +91,10 @@ def test_archives_give_pages_back(spark, scratch_dir):
     ('<a title="a hidden gem">x</a> <b data-title="The hidden cost">y</b> <i class="card hidden md:flex">z</i>', "x y z"),
     ("a<b class=x HIDDEN>no</b><i hidden=''>no</i><u style='color: red; Display:none !important'>no</u><s style=visibility:hidden>no</s>", "a"),
     ('<b title="style=\'display:none\'">x</b> <b style="display:none; display:inline">y</b>', "x y"),
+    ("a <math><mi>x</mi> <mo>=</mo> <mn>2</mn><annotation>x=2</annotation></math> b", "a x=2 b"),
+    ("<svg><title>no</title><defs><text>no</text></defs><path d='M0'/><text>Jan</text><text>F<tspan>eb</tspan></text></svg>", "Jan Feb"),
+    ('<body><svg class="i"/>after<p>more <svg><title/><style/><use href="#a"/></svg>text', "after\n\nmore text"),
+    ("<p>a<svg><foreignObject><div>b</div></foreignObject></svg>c<svg><defs><p>d", "a\nb\nc\n\nd"),
     ("<pre>k\n  l</pre>", "k\n  l"), ("a < b <unclosed", "a < b <unclosed"), ("<div>" * 3000 + "deep", "deep"),
 ])
 def test_visible_text(html, text):
