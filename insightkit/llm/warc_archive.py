@@ -113,9 +113,11 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, id
     marked = rows.filter(F.octet_length("html") >= min_revisit_bytes).select("id", F.unhex(F.sha1(F.encode("html", "UTF-8"))).alias("digest"))
     firsts = marked.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     # Marks travel with the pages and sort just before theirs, which saves a join that would move every page again.
-    marks = marked.join(firsts, "digest").filter("id > first").select("id", "first").distinct()
-    every = rows.withColumn("first", F.lit(None).cast("long")).withColumn("mark", F.lit(1)).unionByName(
-        marks.select("id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "first", F.lit(0).alias("mark")))
+    # Each has the payload's digest, as rows that share an id may have different payloads.
+    marks = marked.join(firsts, "digest").filter("id > first").select("id", "digest", "first").distinct()
+    no = lambda name, kind: F.lit(None).cast(kind).alias(name)
+    every = rows.select("*", no("digest", "binary"), no("first", "long"), F.lit(1).alias("mark")).unionByName(
+        marks.select("id", no("url", "string"), no("html", "string"), "digest", "first", F.lit(0).alias("mark")))
     borders = _borders(rows, shard_bytes)
     shard = _shard(F.col("id"), borders).alias("shard")
     part_folder = f"{folder}/parts"
@@ -123,20 +125,23 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, id
     target.create_dir(at)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        roller, marked_id, refers_to = None, None, None
+        roller, marked_id, refers_to = None, None, {}
         done: list[tuple] = []
         for batch in batches:
-            for number, key, url, html, first, mark in zip(batch["shard"], batch["id"], batch["url"], batch["html"], batch["first"], batch["mark"]):
+            for number, key, url, html, digest, first, mark in zip(*[batch[c] for c in ("shard", "id", "url", "html", "digest", "first", "mark")]):
                 if roller is None or roller.shard != number:
                     if roller:
                         roller.close()
                         done += roller.done
                     roller = _Roller(part_folder, number, file_bytes)
                 if mark == 0:
-                    marked_id, refers_to = key, first
+                    if key != marked_id:
+                        marked_id, refers_to = key, {}
+                    refers_to[bytes(digest)] = int(first)
                     continue
-                key = None if key == "" else int(key)
-                roller.add(record(key, url, html.encode(), int(refers_to) if key is not None and str(key) == marked_id else None))
+                payload = html.encode()
+                equal = refers_to.get(hashlib.sha1(payload).digest()) if key == marked_id else None
+                roller.add(record(None if key == "" else int(key), url, payload, equal))
         if roller:
             roller.close()
             done += roller.done
@@ -144,7 +149,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, id
 
     as_text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)  # pandas would turn ids with nulls into floats
     dealt = every.select(shard, "*").repartition("shard").sortWithinPartitions("shard", "id", "mark", "url", "html")
-    manifest = stored(dealt.select("shard", as_text("id"), as_text("url"), "html", as_text("first"), "mark").mapInPandas(write, _MANIFEST),
+    manifest = stored(dealt.select("shard", as_text("id"), as_text("url"), "html", "digest", as_text("first"), "mark").mapInPandas(write, _MANIFEST),
                       "warc-manifest")
 
     def commit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

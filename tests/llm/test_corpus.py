@@ -80,6 +80,14 @@ def test_archives_give_pages_back(spark, scratch_dir):
     assert {r["sha256"] for r in archives.collect()} == {r["sha256"] for r in again.collect()}
 
 
+def test_archives_keep_each_payload_of_a_repeated_id(spark, scratch_dir):
+    rows = [(3, "u", "X"), (4, "u", "Z"), (5, "u", "X"), (5, "u", "Y"), (5, "u", "Z")]
+    archives = warc_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{scratch_dir}/warc")
+    found = warc_archive.read_archives(archives, with_payload=True).collect()
+    assert sorted((r["page_id"], r["refers_to"] or 0, bytes(r["payload"] or b"").decode()) for r in found) == [
+        (3, 0, "X"), (4, 0, "Z"), (5, 0, "Y"), (5, 3, ""), (5, 4, "")]
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<p>one<p>two", "one\n\ntwo"), ("<div>a</div><div>b<br>c</div>", "a\nb\nc"),
