@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,23 +18,29 @@ STOP_WORDS = {
     "fr": "de la le les et des du un une est en que qui dans pour par sur au pas ne".split(),
     "es": "de la el los las y en que del un una es por con para se no su al lo".split(),
 }
+#: May stand on both sides of a stop word.
+PUNCTUATION = string.punctuation + "„“”‚‘’«»‹›…–—¿¡"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keeps documents whose ``metric`` lies within [``low``, ``high``], both included; None leaves a side open."""
+    """Keeps documents whose ``metric`` lies within [``low``, ``high``], both included; None leaves a side open.
+
+    Documents with fewer than ``min_words`` words are too short for the metric to tell, and aren't asked.
+    """
 
     name: str
     metric: str
     low: float | None = None
     high: float | None = None
+    min_words: int = 0
 
 
 RULES = (
     Rule("word_length", "mean_word_length", 1.5, 25.0),
     Rule("symbols", "symbols_per_word", high=0.1),
     Rule("exclamation", "exclamations_per_word", high=0.25),
-    Rule("stop_words", "stop_words_per_word", low=0.01),
+    Rule("stop_words", "stop_words_per_word", low=0.01, min_words=20),  # a fifth or more of the words in prose are stop words
     Rule("repeated_lines", "repeated_line_ratio", high=0.3),
     Rule("bullet_lines", "bullet_line_ratio", high=0.9),
     Rule("ellipsis_lines", "ellipsis_line_ratio", high=0.3),
@@ -79,11 +86,12 @@ def measures(text: Column) -> Column:
     """All counts that the rules draw on, as one struct; a null text counts as an empty one."""
     text = F.coalesce(text, F.lit(""))
 
-    every_stop_word = sorted({word for words in STOP_WORDS.values() for word in words})
+    every_stop_word = "|".join(sorted({word for words in STOP_WORDS.values() for word in words}))
+    beside = "".join(rf"\x{{{ord(c):x}}}" for c in PUNCTUATION)
+    stop_word = rf"(?<![^\x20\x09-\x0D])[{beside}]*+(?:{every_stop_word})[{beside}]*+(?![^\x20\x09-\x0D])"
 
     def of_words(words: Column) -> Column:
         return F.struct(
-            F.size(F.filter(words, lambda word: word.isin(every_stop_word))).cast("long").alias("n_stop_words"),
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_window_words(words).alias("n_repeat_words"),
@@ -100,6 +108,7 @@ def measures(text: Column) -> Column:
     return F.struct(
         bind(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""), of_words).alias("words"),
         bind(F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)), of_lines).alias("lines"),
+        F.regexp_count(F.lower(text), F.lit(stop_word)).cast("long").alias("n_stop_words"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"),
     )
@@ -113,7 +122,7 @@ def metrics(found: Column) -> dict[str, Column]:
         "mean_word_length": found["words"]["word_chars"] / words,
         "symbols_per_word": found["n_symbols"] / words,
         "exclamations_per_word": found["n_exclamations"] / words,
-        "stop_words_per_word": found["words"]["n_stop_words"] / words,
+        "stop_words_per_word": found["n_stop_words"] / words,
         "repeated_line_ratio": found["lines"]["n_dup_lines"] / lines,
         "bullet_line_ratio": found["lines"]["n_bullet_lines"] / lines,
         "ellipsis_line_ratio": found["lines"]["n_ellipsis_lines"] / lines,
@@ -130,6 +139,8 @@ def broken_rules(found: Column, rules: Sequence[Rule]) -> Column:
             out = out | (value < rule.low)
         if rule.high is not None:
             out = out | (value > rule.high)
+        if rule.min_words:
+            out = out & (found["words"]["n_words"] >= rule.min_words)
         return F.when(out, F.lit(rule.name))
 
     return F.array_compact(F.array(*[broken(rule) for rule in rules]))

@@ -43,6 +43,14 @@ def test_rules_reject_symbols_and_keep_prose(spark):
     assert [r["doc_id"] for r in quality_rules.keep_good(docs.withColumn("v", F.lit(1))).collect()] == [1]
 
 
+def test_stop_words_count_in_any_case_and_beside_punctuation(spark):
+    names = " ".join(f"Name{i}" for i in range(30))
+    texts = [f"{names} (The) {names}", f"{names} on, {names}", names, " ".join(names.split()[:12])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    broken = {r["doc_id"]: r["broken"] for r in quality_rules.score_documents(docs).collect()}
+    assert broken == {0: [], 1: [], 2: ["stop_words"], 3: []}
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
