@@ -129,7 +129,8 @@ def matching_blocks(docs: DataFrame, order: Sequence[str], templates: Mapping[st
     ).alias("cut")).select("key", "cut.n_words", "cut.b.*")
     placed = cut.select("key", "n_words", "span", "start", "held", F.posexplode("held").alias("at", "word"))
     left = F.least(F.size("template_words") - F.col("place"), F.size("held") - F.col("at"))
-    candidates = placed.join(prefixes, ["word", "span"]).filter((F.size("held") >= F.col("needed")) & (left >= F.col("needed")))
+    # The given templates alone bound the size of the broadcast table.
+    candidates = placed.join(F.broadcast(prefixes), ["word", "span"]).filter((F.size("held") >= F.col("needed")) & (left >= F.col("needed")))
     common = F.size(F.array_intersect("template_words", "held"))
     return (candidates.withColumn("common", common).filter(F.col("common") >= F.col("needed"))
             .groupBy("key", "n_words", "label", "start", (2 * F.col("span")).alias("span"))
