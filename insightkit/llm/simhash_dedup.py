@@ -176,12 +176,15 @@ def keep_first(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, id
     without an id stay, as no result could name them.
     """
     found = near_duplicates(docs, shingle, radius, id_column, text_column).filter(F.col(id_column).isNotNull())
-    judged = stored(found.groupBy(F.col(id_column).alias("_id")).agg(
+    judged = stored(found.groupBy(F.col(id_column).alias("id")).agg(
         F.min(F.col("component_id") == F.col(id_column)).alias("first"), F.count("*").alias("n")), "simhash-judged")
-    same = docs[id_column] == F.col("_id")
-    gone = judged.filter(~F.col("first") | (F.col("n") > 1)).select("_id")
-    repeated = judged.filter(F.col("first") & (F.col("n") > 1)).select("_id")
-    return docs.join(gone, same, "left_anti").unionByName(docs.join(repeated, same, "left_semi").dropDuplicates())
+    # Ids are sorted out before any text moves. Stored by themselves, few ids reach the tasks without a shuffle of the texts.
+    gone = stored(judged.filter(~F.col("first") | (F.col("n") > 1)).select("id"), "simhash-gone")
+    kept = docs.join(gone, docs[id_column] == gone["id"], "left_anti")
+    repeated = stored(judged.filter(F.col("first") & (F.col("n") > 1)).select("id"), "simhash-repeated")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, docs[id_column] == repeated["id"], "left_semi").dropDuplicates())
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
