@@ -124,8 +124,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents that hold no benchmark item, with their columns as they were."""
-    gone = _overlaps(docs, benchmark, text_column, "item_id", "text").select(F.col("key").alias("_key")).distinct()
-    return docs.join(gone, F.xxhash64(docs[text_column]) == F.col("_key"), "left_anti")
+    gone = _overlaps(docs, benchmark, text_column, "item_id", "text").select("key").distinct()
+    return docs.join(gone, F.xxhash64(docs[text_column]) == gone["key"], "left_anti")
 
 
 def run_contaminated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` and its lambdas refer to it."""
     return F.transform(F.array(value), body)[0]

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightkit.llm.shared import bind, read_table, stored
+from insightkit.llm.shared import bind, read_table, stored, unused
 
 #: Without given weights, a source's share grows as its size to this power, which lifts small sources.
 SMOOTHING = 0.7
@@ -77,15 +77,15 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, size: float
     Sources meet their target shares of all characters in expectation. Repeated rows get the same count. An input
     column named ``copy`` keeps its place, and the count is then called ``mix_copy``.
     """
-    means = source_means(docs, weights, size, source_column, text_column).select(
-        F.col("source").alias("_source"), F.col("table").alias("_table"), F.col("parts").alias("_parts"))
+    means = source_means(docs, weights, size, source_column, text_column)
     number = "mix_copy" if "copy" in docs.columns else "copy"
+    times, place = unused(docs, "times"), unused(docs, "place")
     identity = (docs[id_column], docs[text_column])
-    counted = docs.join(means, docs[source_column].eqNullSafe(F.col("_source"))).select(
-        *[docs[c] for c in docs.columns], copies(F.col("_table"), F.col("_parts"), *identity).alias("_n")).filter("_n > 0")
-    repeated = counted.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias(number))
-    place = F.xxhash64(F.lit(SEED + 1), F.col(id_column), F.col(number), F.col(text_column))
-    return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    counted = docs.join(means, docs[source_column].eqNullSafe(means["source"])).select(
+        *[docs[c] for c in docs.columns], copies(means["table"], means["parts"], *identity).alias(times)).filter(F.col(times) > 0)
+    repeated = counted.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(times))).alias(number))
+    hashed = repeated.withColumn(place, F.xxhash64(F.lit(SEED + 1), F.col(id_column), F.col(number), F.col(text_column)))
+    return hashed.repartition(place).sortWithinPartitions(place).drop(place)
 
 
 def run_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from insightkit.llm import html_text, language_model, simhash_dedup, source_mixing, token_counts, warc_archive
+from insightkit.llm import decontamination, html_text, language_model, simhash_dedup, source_mixing, token_counts, warc_archive
 from insightkit.llm.gated_network import HIDDEN, Layout, Network, start_weights
 
 DOCS = "doc_id long, text string, source string"
@@ -88,6 +88,16 @@ def test_archives_keep_each_payload_of_a_repeated_id(spark, scratch_dir):
         (3, 0, "X"), (4, 0, "Z"), (5, 0, "Y"), (5, 3, ""), (5, 4, "")]
 
 
+def test_clashing_column_names_pass_through(spark):
+    names = ["_id", "id", "_key", "key", "_n", "_source", "_table", "table", "parts", "_place", "place", "times", "n"]
+    docs = spark.createDataFrame([(i, f"text number {i} " + "word " * i, "s") for i in range(20)], DOCS).withColumns(
+        {c: F.lit(c) for c in names})
+    benchmark = spark.createDataFrame([(1, "an item of more than five words")], "item_id long, text string")
+    for kept in (source_mixing.mix(docs, size=3), simhash_dedup.keep_first(docs), decontamination.drop_contaminated(docs, benchmark)):
+        row = kept.first().asDict()
+        assert set(docs.columns) <= set(row) and all(row[c] == c for c in names)
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<p>one<p>two", "one\n\ntwo"), ("<div>a</div><div>b<br>c</div>", "a\nb\nc"),
