@@ -13,10 +13,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from insightkit.functions.text import strip_ws
 from insightkit.session import cut_lineage
-from insightkit.sources.tables import read_table
+from insightkit.sources.exports import MALFORMED, read_exports
+from insightkit.sources.tables import SCHEMAS, read_table
 
 DEFAULT_CUTOFF = "2020-11-04 00:00:00"
 DELETED_AUTHOR = "[deleted]"
@@ -33,6 +35,24 @@ def community_of(source_file) -> F.Column:
     return F.lower(F.when(F.instr(f, "_") > 0, head).otherwise(f))
 
 
+#: Columns of the export files, which say the rest by their names. Older files lack the time.
+TIME_COLUMN = "utc_datetime_str"
+EXPORT_COLUMNS = ["post_id", "author", "author_fullname", "subreddit", "subreddit_id", "parent_id", "body", "score", TIME_COLUMN]
+
+
+def load_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line of all export files below ``folder``, of either layout and encoding, with all values as exported.
+
+    Community and kind come from the file's name. ``malformed`` holds a line that doesn't fit its file's header, else null.
+    """
+    schema = SCHEMAS["forum_posts"]
+    lines = read_exports(spark, folder, T.StructType([schema[c] for c in EXPORT_COLUMNS]))
+    kind = F.when(F.col("file_name").endswith("_submissions.csv"), "submission").otherwise("comment")
+    return lines.select(
+        F.col("file_name").alias("source_file"), community_of("file_name").alias("community"), kind.alias("kind"),
+        F.array_contains("titles", TIME_COLUMN).alias("has_ts"), *EXPORT_COLUMNS, MALFORMED)
+
+
 def parse_post_time(c) -> F.Column:
     """``yyyy-MM-dd HH:mm:ss`` to timestamp_ntz; anything else, including impossible dates, to null."""
     c = F.col(c) if isinstance(c, str) else c
