@@ -1,52 +1,25 @@
-"""Readers for raw exports kept as files: keyed file sets, mixed header layouts and sheet-style CSVs.
-
-Row order inside a CSV file matters for sheet exports (preambles, header rows). CSV scans expose no row index, so
-the position is rebuilt from the file path and ``monotonically_increasing_id`` at the scan: within one file,
-split by the reader into consecutive byte ranges, the ids increase with the position.
-"""
+"""Sheet-style CSV files: line numbers within each file, header lines below a preamble, blank rows and columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from insightkit.sources.sinks import read_csv
-
-
-def key_from_file_name(key_pattern: str = r"^(.*)_[^_]*$") -> F.Column:
-    """Key taken from the scanned file's name (default: the text before the last ``_``), lower-cased."""
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
-    return F.lower(F.regexp_extract(name, key_pattern, 1))
-
-
-def read_keyed_files(spark: SparkSession, path_glob: str, key: str = "community", schema=None,
-                     encoding: str | None = None) -> DataFrame:
-    """One scan over every matching CSV file, with the key taken from each file name; empty files add no rows."""
-    df = read_csv(spark, path_glob, schema=schema, encoding=encoding, multiline=True)
-    return df.withColumn(key, key_from_file_name()).withColumn("source_file", F.col("_metadata.file_name"))
-
-
-def read_mixed_layouts(spark: SparkSession, layouts: dict[str, object], optional: str,
-                       flag: str = "has_ts") -> DataFrame:
-    """Files of two header layouts, one scan per layout: ``layouts`` maps a glob to its schema. The optional
-    column is null, with ``flag`` false, where a layout lacks it."""
-    parts = []
-    for glob, schema in layouts.items():
-        df = read_csv(spark, glob, schema=schema, multiline=True)
-        parts.append(df.withColumn(flag, F.lit(optional in df.columns)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
-
 
 def with_file_ordinal(df: DataFrame, out: str = "ord") -> DataFrame:
-    """0-based line position within each source file of a CSV scan."""
-    tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_mid", F.monotonically_increasing_id())
-    w = Window.partitionBy("_file").orderBy("_mid")
-    return tagged.withColumn(out, F.row_number().over(w) - 1).drop("_mid")
+    """0-based line position within each source file of a CSV or text scan.
+
+    Spark reads a large file as many splits. Each task numbers the lines of its own splits, and a small table of counts
+    per split says how many lines stand before it, so that no task ever holds a whole file.
+    """
+    tagged = df.withColumns({"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
+                             "_at": F.monotonically_increasing_id()})
+    splits = tagged.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).drop("_first", "_lines")
+    return tagged.join(starts, ["_file", "_block"]).withColumn(out, F.col("_before") + F.col("_at")).drop("_block", "_at", "_before")
 
 
 def promote_header(raw: DataFrame, header_ordinal: int, ord_col: str = "ord") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sinks: dated report publication, key-partitioned tables, chunked hand-off and CSV output."""
+"""Sinks: dated report publication and key-partitioned tables."""
 
 from __future__ import annotations
 
@@ -65,25 +65,3 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
         rows.append((name, read_dated(spark, path, run_date).count()))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint").select(
         F.to_date(F.lit(str(run_date))).alias("run_date"), "table_name", "n_rows")
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Result table as header CSV files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema=None, timestamp_format: str | None = None,
-             encoding: str | None = None, multiline: bool = False) -> DataFrame:
-    """Header CSV with a declared schema (or inference when none is given)."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    if timestamp_format:
-        reader = reader.option("timestampFormat", timestamp_format)
-    if encoding:
-        reader = reader.option("encoding", encoding)
-    if multiline:
-        reader = reader.option("multiLine", True)
-    return reader.csv(path)

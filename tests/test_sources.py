@@ -1,13 +1,10 @@
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from insightkit.plans import sales_jobs
 from insightkit.sources import files
 from insightkit.sources.brief_export import parse_exports, snapshot_from_export
-from insightkit.sources.sinks import read_csv, write_csv
 from tests.conftest import data_dir
 
 
@@ -26,23 +23,18 @@ def test_value_map_rerun_replaces_only_its_date(spark, scratch_dir):
                         dt.date(2024, 11, 25): first["brand_share_by_size"]}
 
 
-def test_csv_round_trip_and_keyed_files(spark, scratch_dir):
-    rows = [("a1", "p1", 3), ("a2", "p2", 5)]
-    df = spark.createDataFrame(rows, "author string, place string, n long")
-    write_csv(df.coalesce(1), f"{scratch_dir}/out")
-    back = read_csv(spark, f"{scratch_dir}/out", schema=df.schema)
-    assert sorted(map(tuple, back.collect())) == rows
-    os.makedirs(f"{scratch_dir}/keyed")
-    with open(f"{scratch_dir}/keyed/North_Dale_comments.csv", "w") as fh:
-        fh.write("id,author\n1,x\n2,y\n")
-    with open(f"{scratch_dir}/keyed/Eastmoor_comments.csv", "w") as fh:
-        fh.write("id,author\n3,z\n")
-    open(f"{scratch_dir}/keyed/Empty_comments.csv", "w").close()
-    keyed = files.read_keyed_files(spark, f"{scratch_dir}/keyed/*_comments.csv",
-                                   schema=T.StructType([T.StructField("id", T.StringType()),
-                                                        T.StructField("author", T.StringType())]))
-    got = sorted((r.id, r.community) for r in keyed.collect())
-    assert got == [("1", "north_dale"), ("2", "north_dale"), ("3", "eastmoor")]
+def test_lines_of_a_split_file_are_numbered_by_many_tasks(spark, scratch_dir):
+    for name, n in (("large", 5000), ("small", 3)):
+        with open(f"{scratch_dir}/{name}.csv", "w") as file:
+            file.writelines(f"{i},{name}\n" for i in range(n))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        numbered = files.with_file_ordinal(spark.read.schema("i long, name string").csv(scratch_dir))
+        assert spark.read.schema("i long, name string").csv(scratch_dir).rdd.getNumPartitions() > 5
+        assert numbered.filter("ord <> i").count() == 0 and numbered.count() == 5003
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_promote_header_and_drop_blank(spark, scratch_dir):
