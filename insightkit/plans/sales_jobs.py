@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from insightkit.plans import market_share as ms
 from insightkit.plans import weekly_brief as wb
+from insightkit.plans.report_sheet import value_map_sheet
+from insightkit.session import cut_lineage
 from insightkit.sources.brief_export import parse_exports, snapshot_from_export
 from insightkit.sources.sales_export import clean_sales, sales_rejects, write_clean_sales, write_rejects
-from insightkit.sources.sinks import fresh_output_path, job_output_path, publish_tables, write_dated
+from insightkit.sources.sinks import fresh_output_path, job_output_path, publish_tables, read_dated, write_dated
 from insightkit.sources.tables import read_table
 
 
@@ -91,15 +93,15 @@ def run_weekly_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_outlet_rollup(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None) -> DataFrame:
     """Outlet roll-up, also written under the run date (default: today)."""
     out = ms.outlet_rollup(ms.load_clean_sales(spark, data_dir))
-    run_date = run_date or dt.date.today()
-    write_dated(out.coalesce(1), job_output_path(spark, data_dir, "outlet_rollup"), run_date)
-    return out
+    run_date, path = run_date or dt.date.today(), job_output_path(spark, data_dir, "outlet_rollup")
+    write_dated(out.coalesce(1), path, run_date)
+    return read_dated(spark, path, run_date).drop("run_date")
 
 
 def value_map_tables(report: ms.SalesReport) -> dict[str, DataFrame]:
     """The seven market-share tables of one run, sharing the period cube."""
-    shares = ms.brand_share_by_size(report)
-    volumes = ms.volume_table(report)
+    shares = cut_lineage(ms.brand_share_by_size(report))
+    volumes = cut_lineage(ms.volume_table(report))
     return {
         "industry_size_mix": ms.industry_size_mix(report),
         "brand_share_by_size": shares,
@@ -127,6 +129,14 @@ def run_value_map_report(spark: SparkSession, data_dir: str, run_date: dt.date |
     return publish_tables(spark, tables, root, run_date)
 
 
+def run_value_map_sheet(spark: SparkSession, data_dir: str, run_date: dt.date | str = "2024-11-18") -> DataFrame:
+    """Lays the seven tables out as the report sheet, publishes it under ``run_date`` and returns what was written."""
+    report = ms.SalesReport(ms.load_clean_sales(spark, data_dir))
+    path = job_output_path(spark, data_dir, "value_map_sheet")
+    write_dated(value_map_sheet(value_map_tables(report), report.period_labels).coalesce(1), path, run_date)
+    return read_dated(spark, path, run_date).drop("run_date")
+
+
 def _brief(spark, data_dir, report_week=None) -> wb.WeeklyBrief:
     return wb.WeeklyBrief.from_dir(spark, data_dir, report_week)
 

@@ -386,3 +386,32 @@ FROM week_calendar c CROSS JOIN (SELECT DISTINCT outlet FROM clean) o CROSS JOIN
 LEFT JOIN ob b ON b.week_end = c.week_end AND b.outlet IS NOT DISTINCT FROM o.outlet AND b.brand = t.brand
 LEFT JOIN ot m ON m.week_end = c.week_end AND m.outlet IS NOT DISTINCT FROM o.outlet
 """)
+
+_SHEET_TABLES = {
+    "industry_size_mix": INDUSTRY_SIZE_MIX_SQL, "brand_share_by_size": BRAND_SHARE_BY_SIZE_SQL, "outlet_unit_share": OUTLET_UNIT_SHARE_SQL,
+    "brand_price_index": BRAND_PRICE_INDEX_SQL, "price_band_share": PRICE_BAND_SHARE_SQL, "volume_table": VOLUME_TABLE_SQL,
+    "average_selling_price": AVERAGE_SELLING_PRICE_SQL,
+}
+_SHEET_SLOTS = {"ytd": "period = 'YTD'", **{f"w{i}": f"period <> 'YTD' AND age = {i}" for i in (4, 3, 2, 1)}}
+
+VALUE_MAP_SHEET_SQL = f"""
+WITH {", ".join(f"{name} AS ({sql})" for name, sql in _SHEET_TABLES.items())},
+cells AS (
+  SELECT CASE measure WHEN 'dollars' THEN 1 ELSE 2 END AS block, size_band AS band, 'industry' AS entity, period, mix_pct::DOUBLE || '%' AS v
+  FROM industry_size_mix
+  UNION ALL SELECT CASE measure WHEN 'dollars' THEN 1 ELSE 2 END, size_band, lower(brand), period, share_pct::DOUBLE || '%' FROM brand_share_by_size
+  UNION ALL SELECT 3, size_band, lower(brand), period, share_pct::DOUBLE || '%' FROM outlet_unit_share
+  UNION ALL SELECT 4, size_band, lower(brand), period, bpi::BIGINT::VARCHAR FROM brand_price_index
+  UNION ALL SELECT 5, price_band, lower(entity), period, share_pct::DOUBLE || '%' FROM price_band_share
+  UNION ALL SELECT 6, size_band, lower(entity), period, units::BIGINT::VARCHAR FROM volume_table
+  UNION ALL SELECT 7, size_band, lower(entity), period, '$' || asp::BIGINT FROM average_selling_price
+),
+aged AS (SELECT *, dense_rank() OVER (PARTITION BY period = 'YTD' ORDER BY period DESC) AS age FROM cells)
+SELECT block,
+  list_position(CASE WHEN block = 5 THEN ['2000$+', '1500$-2000$', '1000$-1500$', '800$-1000$', '700$-800$', '500$-700$', '<500$', '500$+']
+                ELSE ['Total', '77+', '75', '70', '65', '55-58', '50', '43', '40', '32'] END, band)::INTEGER AS row_no,
+  band,
+  {", ".join(f"max(v) FILTER (WHERE entity = '{entity}' AND {when}) AS {entity}_{slot}"
+             for entity in ("industry", "vantor", "kelso", "aurex", "myrra", "delphin", "tessaro") for slot, when in _SHEET_SLOTS.items())}
+FROM aged GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from insightkit.session import output_root
@@ -56,12 +56,20 @@ def read_dated(spark: SparkSession, path: str, run_date: dt.date | str) -> DataF
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                    run_date: dt.date | str) -> DataFrame:
-    """Writes each named table under ``root/<name>/run_date=<date>`` and returns a manifest of
-    (run_date, table_name, n_rows), counted from the written files."""
-    rows = []
+    """Publishes each named table under ``root/<name>/run_date=<date>`` and returns a manifest of
+    (run_date, table_name, n_rows).
+
+    All tables are first computed into a folder of their own, which also counts their rows. Only when the last one is
+    complete do they replace the published ones, so a run that fails midway leaves the old report as it was.
+    """
+    staged, counts = f"{root}/.staged-{uuid.uuid4().hex}", []
+    for name, df in tables.items():
+        seen = Observation()
+        df.coalesce(1).observe(seen, F.count(F.lit(1)).alias("n_rows")).write.parquet(f"{staged}/{name}")
+        counts.append((name, seen.get["n_rows"]))
     for name, df in tables.items():
-        path = f"{root}/{name}"
-        write_dated(df.coalesce(1), path, run_date)
-        rows.append((name, read_dated(spark, path, run_date).count()))
-    return spark.createDataFrame(rows, "table_name string, n_rows bigint").select(
+        write_dated(spark.read.schema(df.schema).parquet(f"{staged}/{name}"), f"{root}/{name}", run_date)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.createDataFrame(counts, "table_name string, n_rows bigint").select(
         F.to_date(F.lit(str(run_date))).alias("run_date"), "table_name", "n_rows")

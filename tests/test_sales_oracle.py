@@ -20,6 +20,7 @@ CASES = [
     ("weekly_brand_share_series", jobs.run_weekly_brand_share_series, sql.WEEKLY_BRAND_SHARE_SERIES_SQL),
     ("weekly_price_index_series", jobs.run_weekly_price_index_series, sql.WEEKLY_PRICE_INDEX_SERIES_SQL),
     ("outlet_rollup", jobs.run_outlet_rollup, sql.OUTLET_ROLLUP_SQL),
+    ("value_map_sheet", jobs.run_value_map_sheet, sql.VALUE_MAP_SHEET_SQL),
     ("outlet_share_series", jobs.run_outlet_share_series, sql.OUTLET_SHARE_SERIES_SQL),
     ("weekly_snapshot", jobs.run_weekly_snapshot, sql.WEEKLY_SNAPSHOT_SQL),
     ("sales_growth", jobs.run_sales_growth, sql.SALES_GROWTH_SQL),
