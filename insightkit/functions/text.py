@@ -74,28 +74,44 @@ def decode_entities(c: Column | str) -> Column:
     return F.when(F.contains(c, F.lit("&")), F.array_join(F.transform(pieces, decoded), "")).otherwise(c)
 
 
+#: The rest of a tag behind its name; a ``>`` within a quoted attribute doesn't end it.
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+
+
 def strip_tags(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), r"<[^>]*>", "")
+    return F.regexp_replace(_col(c), r"</?[A-Za-z!]" + ATTRIBUTES + "+>", "")
 
 
 def class_attr_pattern(tag: str, css_class: str) -> str:
-    """Regex for an opening tag whose class list holds ``css_class`` as a whole token."""
-    return rf'<{tag}\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?{css_class}(?:\s[^"]*)?"[^>]*>'
+    """Regex for an opening tag whose class list, in quotes of either kind or none, holds ``css_class`` as a whole token."""
+    quoted = [rf"{q}(?:[^{q}]*\s)?{css_class}(?:\s[^{q}]*)?{q}" for q in "\"'"]
+    return (rf"<(?i:{tag})(?=[\s/]){ATTRIBUTES}?(?<=[\s\"'])(?i:class)\s*=\s*(?:{'|'.join(quoted)}|{css_class}(?=[\s>])){ATTRIBUTES}+>")
 
 
 def has_element(html: Column | str, tag: str, css_class: str) -> Column:
     return _col(html).rlike("(?s)" + class_attr_pattern(tag, css_class))
 
 
-def element_inner(html: Column | str, tag: str, css_class: str) -> Column:
-    """Inner markup of the first ``tag`` with that class, up to its first closing tag; '' when absent."""
-    return F.regexp_extract(_col(html), "(?s)" + class_attr_pattern(tag, css_class) + rf"(.*?)</{tag}\s*>", 1)
+def own_element(fragment: Column, tag: str) -> Column:
+    """The fragment up to the closing tag of the ``tag`` that it starts with, past the closing tags of nested ones.
+
+    An element that is never closed runs to the fragment's end.
+    """
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("open"), F.lit(False).alias("done"))
+
+    def add(acc: Column, piece: Column) -> Column:
+        still_open = acc["open"] + F.size(F.split(piece, rf"(?i)<{tag}(?=[\s>/])")) - 2
+        return F.when(acc["done"], acc).otherwise(F.struct(
+            (acc["at"] + 1).alias("at"), still_open.alias("open"), (still_open <= 0).alias("done")))
+
+    upto = lambda pieces: F.array_join(F.slice(pieces, 1, F.aggregate(pieces, start, add, lambda acc: acc["at"])), f"</{tag}>")
+    return F.transform(F.array(F.split(fragment, rf"(?i)</{tag}\s*>")), upto)[0]
 
 
 def element_text(html: Column | str, tag: str, css_class: str) -> Column:
-    """Text of the first element with that class, tags removed, entities decoded; null when absent."""
-    text = decode_entities(strip_tags(element_inner(html, tag, css_class)))
-    return F.when(has_element(html, tag, css_class), text)
+    """Text of the first element with that class, nested elements included, entities decoded; null when absent."""
+    found = F.nullif(F.regexp_extract(_col(html), "(?s)" + class_attr_pattern(tag, css_class) + ".*", 0), F.lit(""))
+    return decode_entities(strip_tags(own_element(found, tag)))
 
 
 def first_number(c: Column | str, dtype: str = "decimal(18,2)") -> Column:

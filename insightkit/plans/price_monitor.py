@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from insightkit.functions.dates import iso_week
 from insightkit.functions.numbers import MONEY_TYPE
 from insightkit.functions.text import (class_attr_pattern, element_text, first_number,
-                                       has_element, model_from_title, strip_ws)
+                                       has_element, model_from_title, own_element, strip_ws)
 from insightkit.operators.relational import first_by_order
 
 TILE_LAYOUT = "Bluebox"
@@ -43,61 +43,54 @@ def split_tiles(html: Column, tag: str, css_class: str) -> Column:
     return F.filter(pieces, lambda p: p.rlike("(?s)^" + start))
 
 
-def own_element(tile: Column, tag: str) -> Column:
-    """The fragment up to the closing tag of its first element, past the closing tags of nested ones."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("open"), F.lit(False).alias("done"))
+def _tile_offer(tile: Column) -> Column:
+    """Offer of a Bluebox tile; without a model if the tile has no ``span.sku-value``."""
+    status = strip_ws(element_text(tile, "div", "fulfillment-fulfillment-summary"))
+    return F.struct(
+        F.lit(None).cast("string").alias("title"), strip_ws(element_text(tile, "span", "sku-value")).alias("model"),
+        first_number(element_text(tile, "span", "sr-only")).alias("price"),
+        F.when(status.isin(TILE_STATUSES), status).otherwise(F.lit("")).alias("status"),
+        has_element(tile, r"\w+", "pricing-price__sale-message").alias("clearance"))
 
-    def add(acc: Column, piece: Column) -> Column:
-        still_open = acc["open"] + F.regexp_count(piece, F.lit(rf"<{tag}\b")) - 1
-        return F.when(acc["done"], acc).otherwise(F.struct(
-            F.concat(acc["text"], piece, F.lit(f"</{tag}>")).alias("text"), still_open.alias("open"),
-            (still_open <= 0).alias("done")))
 
-    return F.aggregate(F.split(tile, rf"</{tag}\s*>"), start, add, lambda acc: acc["text"])
+def _title_offer(tile: Column) -> Column:
+    """Offer of a Warehouse Club tile; without a model if its title yields none."""
+    title = strip_ws(element_text(tile, "span", "description"))
+    price = strip_ws(F.translate(element_text(tile, "div", "price"), "$,", ""))
+    stock = strip_ws(element_text(tile, "p", "stock_status_msg"))
+    return F.struct(
+        title.alias("title"), model_from_title(title).alias("model"), price.try_cast(MONEY_TYPE).alias("price"),
+        F.when(F.substring(stock, 10, 1 << 30) == "Available", F.lit("")).otherwise(F.lit(OUT_OF_STOCK)).alias("status"),
+        F.lit(False).alias("clearance"))
 
 
-def _tiles(pages: DataFrame, channel: str, tag: str, css_class: str) -> DataFrame:
-    return (pages.filter(F.col("channel") == channel)
-            .select("page_id", "channel", "brand", "page_no", "crawled_at",
-                    F.posexplode(split_tiles(F.col("html"), tag, css_class)).alias("pos", "tile"))
-            .withColumn("tile_no", (F.col("pos") + 1).cast("int")).drop("pos"))
+def page_offers(pages: DataFrame) -> DataFrame:
+    """One offer per product tile that names a model, for pages of both layouts in one scan.
+
+    Each tile is cut at its own closing tag and parsed once, before the tiles become rows.
+    """
+    parsed = lambda tag, css_class, offer: F.transform(
+        split_tiles(F.col("html"), tag, css_class), lambda tile: F.transform(F.array(own_element(tile, tag)), offer)[0])
+    offers = F.when(F.col("channel") == TILE_LAYOUT, parsed("li", "sku-item", _tile_offer)).when(
+        F.col("channel") == TITLE_LAYOUT, parsed("div", "product", _title_offer))
+    keys = ["page_id", "channel", "brand", "page_no", "crawled_at"]
+    return (pages.select(*keys, F.posexplode(offers).alias("pos", "offer")).filter(F.col("offer.model").isNotNull())
+            .select("page_id", (F.col("pos") + 1).cast("int").alias("tile_no"), *keys[1:], "offer.*"))
 
 
 def extract_tile_offers(pages: DataFrame) -> DataFrame:
     """Bluebox layout: one offer per ``li.sku-item`` holding a ``span.sku-value``."""
-    tiles = _tiles(pages, TILE_LAYOUT, "li", "sku-item").withColumn(
-        "tile", own_element(F.col("tile"), "li"))
-    status_text = strip_ws(element_text(F.col("tile"), "div", "fulfillment-fulfillment-summary"))
-    offers = tiles.filter(has_element(F.col("tile"), "span", "sku-value")).select(
-        "page_id", "tile_no", "channel", "brand", "page_no", "crawled_at",
-        strip_ws(element_text(F.col("tile"), "span", "sku-value")).alias("model"),
-        first_number(element_text(F.col("tile"), "span", "sr-only")).alias("price"),
-        F.when(status_text.isin(TILE_STATUSES), status_text).otherwise(F.lit("")).alias("status"),
-        has_element(F.col("tile"), r"\w+", "pricing-price__sale-message").alias("clearance"),
-    )
-    return offers
+    return page_offers(pages.filter(F.col("channel") == TILE_LAYOUT)).drop("title")
 
 
 def extract_title_offers(pages: DataFrame) -> DataFrame:
     """Warehouse Club layout: one offer per ``div.product`` whose title yields a model id."""
-    tiles = _tiles(pages, TITLE_LAYOUT, "div", "product")
-    title = strip_ws(element_text(F.col("tile"), "span", "description"))
-    price_text = strip_ws(F.translate(element_text(F.col("tile"), "div", "price"), "$,", ""))
-    stock = strip_ws(element_text(F.col("tile"), "p", "stock_status_msg"))
-    with_title = tiles.select("*", title.alias("title"), price_text.alias("_price"), stock.alias("_stock"))
-    return with_title.withColumn("model", model_from_title(F.col("title"))).filter(F.col("model").isNotNull()).select(
-        "page_id", "tile_no", "channel", "brand", "page_no", "crawled_at", "title", "model",
-        F.col("_price").try_cast(MONEY_TYPE).alias("price"),
-        F.when(F.substring(F.col("_stock"), 10, 1 << 30) == "Available", F.lit("")).otherwise(F.lit(OUT_OF_STOCK))
-        .alias("status"),
-        F.lit(False).alias("clearance"),
-    )
+    return page_offers(pages.filter(F.col("channel") == TITLE_LAYOUT))
 
 
 def all_offers(pages: DataFrame) -> DataFrame:
     """Offers of both layouts with their crawl date."""
-    return (extract_tile_offers(pages).unionByName(extract_title_offers(pages).drop("title"))
-            .withColumn("crawl_date", F.to_date("crawled_at")))
+    return page_offers(pages).drop("title").withColumn("crawl_date", F.to_date("crawled_at"))
 
 
 def banner_items(html: Column, channel: Column) -> Column:

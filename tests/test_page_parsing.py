@@ -52,6 +52,27 @@ def test_tile_ends_at_its_own_closing_tag(spark):
     assert (row["model"], float(row["price"]), row["status"]) == ("M1", 1299.99, "")
 
 
+CLUB = ("<DIV id=a class='card product x' data-note=\"a > b\"><div><span CLASS=description>Acme 65&quot; <b>Class</b> - <span>U7</span> Series</span></div>"
+        "{price}<p class='stock_status_msg'>Shipping Available</p></DIV><div class='price'>$5.00</div><div data-class='product'>no</div>")
+
+
+@pytest.mark.parametrize("markup, price", [
+    ("", None), ("<div class='price'>$1,299.50</div>", 1299.5), ("<div class=price><div>$</div><div>7</div></div>", 7.0),
+    ("<div class='old price'>$8.00</div>", 8.0), ("<div class='price-tag'>$9</div>", None),
+])
+def test_title_tiles_with_any_quotes_and_nested_elements(spark, markup, price):
+    row = (1, "Warehouse Club", "Acme", 1, dt.datetime(2024, 3, 1), "http://shop.example/p", CLUB.format(price=markup))
+    found = price_monitor.extract_title_offers(spark.createDataFrame([row], SCHEMAS["listing_pages"])).collect()
+    assert [(r["tile_no"], r["title"], r["model"], r["price"] and float(r["price"]), r["status"]) for r in found] == [
+        (1, 'Acme 65" Class - U7 Series', "65U7", price, "")]
+
+
+def test_model_tiles_with_single_quotes(spark):
+    pages = spark.createDataFrame([_page(TILE.replace('"', "'"))], SCHEMAS["listing_pages"])
+    row = price_monitor.extract_tile_offers(pages).first()
+    assert (row["model"], float(row["price"]), row["status"]) == ("M1", 1299.99, "")
+
+
 def test_report_of_a_date_without_a_crawl_is_empty(spark, scratch_dir):
     spark.createDataFrame([_page(TILE, 1), _page(TILE, 2)], SCHEMAS["listing_pages"]).write.parquet(f"{scratch_dir}/listing_pages.parquet")
     models = spark.createDataFrame([("M1", "Bluebox", "Acme", "TV", 2023, "S", 55, 1)], SCHEMAS["tracked_models"])
