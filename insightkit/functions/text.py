@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -52,6 +53,11 @@ def url_domain(c: Column | str) -> Column:
     return F.regexp_extract(_col(c), URL_DOMAIN_PATTERN, 1)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also inside functions over arrays, where Spark doesn't share results."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _numbered_character(entity: Column) -> Column:
     """The character of a decimal or hexadecimal entity; a number that is none gives U+FFFD."""
     code = F.when(entity.rlike("^&#[xX]"), F.conv(F.regexp_extract(entity, "[xX]([^;]+)", 1), 16, 10)).otherwise(
@@ -70,8 +76,8 @@ def decode_entities(c: Column | str) -> Column:
         return F.when(~piece.startswith("&"), piece).when(known.isNotNull(), known).when(
             piece.startswith("&#"), _numbered_character(piece)).otherwise(piece)
 
-    pieces = F.regexp_extract_all(c, F.lit(ENTITY_PIECES), 0)
-    return F.when(F.contains(c, F.lit("&")), F.array_join(F.transform(pieces, decoded), "")).otherwise(c)
+    pieces = lambda text: F.regexp_extract_all(text, F.lit(ENTITY_PIECES), 0)
+    return let(c, lambda text: F.when(F.contains(text, F.lit("&")), F.array_join(F.transform(pieces(text), decoded), "")).otherwise(text))
 
 
 #: The rest of a tag behind its name; a ``>`` within a quoted attribute doesn't end it.
@@ -89,7 +95,7 @@ def class_attr_pattern(tag: str, css_class: str) -> str:
 
 
 def has_element(html: Column | str, tag: str, css_class: str) -> Column:
-    return _col(html).rlike("(?s)" + class_attr_pattern(tag, css_class))
+    return F.contains(_col(html), F.lit(css_class)) & _col(html).rlike("(?s)" + class_attr_pattern(tag, css_class))
 
 
 def own_element(fragment: Column, tag: str) -> Column:
@@ -105,13 +111,18 @@ def own_element(fragment: Column, tag: str) -> Column:
             (acc["at"] + 1).alias("at"), still_open.alias("open"), (still_open <= 0).alias("done")))
 
     upto = lambda pieces: F.array_join(F.slice(pieces, 1, F.aggregate(pieces, start, add, lambda acc: acc["at"])), f"</{tag}>")
-    return F.transform(F.array(F.split(fragment, rf"(?i)</{tag}\s*>")), upto)[0]
+    return let(F.split(fragment, rf"(?i)</{tag}\s*>"), upto)
+
+
+def encoded_text(html: Column | str, tag: str, css_class: str) -> Column:
+    """Text of the first element with that class, nested elements included, entities as written; null when absent."""
+    found = F.nullif(F.regexp_extract(_col(html), "(?s)" + class_attr_pattern(tag, css_class) + ".*", 0), F.lit(""))
+    return strip_tags(own_element(found, tag))
 
 
 def element_text(html: Column | str, tag: str, css_class: str) -> Column:
     """Text of the first element with that class, nested elements included, entities decoded; null when absent."""
-    found = F.nullif(F.regexp_extract(_col(html), "(?s)" + class_attr_pattern(tag, css_class) + ".*", 0), F.lit(""))
-    return decode_entities(strip_tags(own_element(found, tag)))
+    return decode_entities(encoded_text(html, tag, css_class))
 
 
 def first_number(c: Column | str, dtype: str = "decimal(18,2)") -> Column:
@@ -128,9 +139,11 @@ def title_tokens(c: Column | str) -> Column:
 def model_from_title(c: Column | str) -> Column:
     """Model id: size digits of the first token (empty if it is a code) followed by the code of the
     second token (empty if it is a size); null with fewer than two tokens."""
-    tokens = title_tokens(c)
-    first = F.try_element_at(tokens, F.lit(1))
-    second = F.try_element_at(tokens, F.lit(2))
-    size_part = F.when(first.endswith('"'), F.regexp_replace(first, '"', "")).otherwise(F.lit(""))
-    code_part = F.when(second.endswith('"'), F.lit("")).otherwise(second)
-    return F.when(F.size(tokens) >= 2, F.concat(size_part, code_part))
+
+    def model(tokens: Column) -> Column:
+        first, second = F.try_element_at(tokens, F.lit(1)), F.try_element_at(tokens, F.lit(2))
+        size_part = F.when(first.endswith('"'), F.regexp_replace(first, '"', "")).otherwise(F.lit(""))
+        code_part = F.when(second.endswith('"'), F.lit("")).otherwise(second)
+        return F.when(F.size(tokens) >= 2, F.concat(size_part, code_part))
+
+    return let(title_tokens(c), model)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from insightkit.functions.dates import iso_week
 from insightkit.functions.numbers import MONEY_TYPE
-from insightkit.functions.text import (class_attr_pattern, element_text, first_number,
-                                       has_element, model_from_title, own_element, strip_ws)
+from insightkit.functions.text import (class_attr_pattern, decode_entities, element_text, encoded_text, first_number,
+                                       has_element, let, model_from_title, own_element, strip_ws)
 from insightkit.operators.relational import first_by_order
 
 TILE_LAYOUT = "Bluebox"
@@ -43,39 +43,44 @@ def split_tiles(html: Column, tag: str, css_class: str) -> Column:
     return F.filter(pieces, lambda p: p.rlike("(?s)^" + start))
 
 
-def _tile_offer(tile: Column) -> Column:
-    """Offer of a Bluebox tile; without a model if the tile has no ``span.sku-value``."""
-    status = strip_ws(element_text(tile, "div", "fulfillment-fulfillment-summary"))
-    return F.struct(
-        F.lit(None).cast("string").alias("title"), strip_ws(element_text(tile, "span", "sku-value")).alias("model"),
-        first_number(element_text(tile, "span", "sr-only")).alias("price"),
-        F.when(status.isin(TILE_STATUSES), status).otherwise(F.lit("")).alias("status"),
-        has_element(tile, r"\w+", "pricing-price__sale-message").alias("clearance"))
+def _tile_texts(tile: Column) -> Column:
+    """Model, price and stock text of a Bluebox tile, and whether it has a sale message."""
+    return F.array(
+        encoded_text(tile, "span", "sku-value"), encoded_text(tile, "span", "sr-only"),
+        encoded_text(tile, "div", "fulfillment-fulfillment-summary"),
+        has_element(tile, r"\w+", "pricing-price__sale-message").cast("string"))
 
 
-def _title_offer(tile: Column) -> Column:
-    """Offer of a Warehouse Club tile; without a model if its title yields none."""
-    title = strip_ws(element_text(tile, "span", "description"))
-    price = strip_ws(F.translate(element_text(tile, "div", "price"), "$,", ""))
-    stock = strip_ws(element_text(tile, "p", "stock_status_msg"))
-    return F.struct(
-        title.alias("title"), model_from_title(title).alias("model"), price.try_cast(MONEY_TYPE).alias("price"),
-        F.when(F.substring(stock, 10, 1 << 30) == "Available", F.lit("")).otherwise(F.lit(OUT_OF_STOCK)).alias("status"),
-        F.lit(False).alias("clearance"))
+def _title_texts(tile: Column) -> Column:
+    """Title, price and stock text of a Warehouse Club tile, which never has a sale message."""
+    return F.array(encoded_text(tile, "span", "description"), encoded_text(tile, "div", "price"),
+                   encoded_text(tile, "p", "stock_status_msg"), F.lit("false"))
 
 
 def page_offers(pages: DataFrame) -> DataFrame:
     """One offer per product tile that names a model, for pages of both layouts in one scan.
 
-    Each tile is cut at its own closing tag and parsed once, before the tiles become rows.
+    Each tile is cut at its own closing tag and parsed once.
     """
-    parsed = lambda tag, css_class, offer: F.transform(
-        split_tiles(F.col("html"), tag, css_class), lambda tile: F.transform(F.array(own_element(tile, tag)), offer)[0])
-    offers = F.when(F.col("channel") == TILE_LAYOUT, parsed("li", "sku-item", _tile_offer)).when(
-        F.col("channel") == TITLE_LAYOUT, parsed("div", "product", _title_offer))
+    bluebox = F.col("channel") == TILE_LAYOUT
+    tiles = F.when(bluebox, split_tiles(F.col("html"), "li", "sku-item")).when(
+        F.col("channel") == TITLE_LAYOUT, split_tiles(F.col("html"), "div", "product"))
+    texts = F.when(bluebox, let(own_element(F.col("tile"), "li"), _tile_texts)).otherwise(
+        let(own_element(F.col("tile"), "div"), _title_texts))
     keys = ["page_id", "channel", "brand", "page_no", "crawled_at"]
-    return (pages.select(*keys, F.posexplode(offers).alias("pos", "offer")).filter(F.col("offer.model").isNotNull())
-            .select("page_id", (F.col("pos") + 1).cast("int").alias("tile_no"), *keys[1:], "offer.*"))
+    # As an array of one, the texts are computed once and not anew for each field.
+    rows = (pages.select(*keys, F.posexplode(tiles).alias("pos", "tile"))
+            .select(*keys, (F.col("pos") + 1).cast("int").alias("tile_no"), F.explode(F.array(F.transform(texts, decode_entities))).alias("texts")))
+    name, price, stock = (F.get("texts", F.lit(i)) for i in range(3))
+    named = rows.select(
+        "page_id", "tile_no", *keys[1:], F.when(~bluebox, strip_ws(name)).alias("title"),
+        F.when(bluebox, strip_ws(name)).otherwise(model_from_title(strip_ws(name))).alias("model"), "texts")
+    tile_status = F.when(strip_ws(stock).isin(TILE_STATUSES), strip_ws(stock)).otherwise(F.lit(""))
+    title_status = F.when(F.substring(strip_ws(stock), 10, 1 << 30) == "Available", F.lit("")).otherwise(F.lit(OUT_OF_STOCK))
+    return named.filter(F.col("model").isNotNull()).select(
+        "page_id", "tile_no", *keys[1:], "title", "model",
+        F.when(bluebox, first_number(price)).otherwise(strip_ws(F.translate(price, "$,", "")).try_cast(MONEY_TYPE)).alias("price"),
+        F.when(bluebox, tile_status).otherwise(title_status).alias("status"), (F.get("texts", F.lit(3)) == "true").alias("clearance"))
 
 
 def extract_tile_offers(pages: DataFrame) -> DataFrame:
