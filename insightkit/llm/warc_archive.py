@@ -25,6 +25,8 @@ from insightkit.llm.shared import bind, read_table, shared_folder, stored
 #: A file ends once its compressed records reach this size, a shard once its payloads do.
 FILE_BYTES = 64 << 20
 SHARD_BYTES = 32 << 20
+#: Compressed bytes that a task reads, on average.
+READ_BYTES = 4 << 20
 #: Ids looked at to place the shards' borders; more make shards more even, never the files' content wrong.
 BORDER_SAMPLE = 20_000
 ID_PREFIX = "urn:page:"
@@ -209,7 +211,9 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
 
     names = [part.split()[0] for part in schema.split(", ")]
     text_ids = schema.replace("page_id long", "page_id string").replace("refers_to long", "refers_to string")
-    found = archives.select("file").repartition("file").mapInPandas(read, text_ids)
+    # Spark sees only the files' short names and would give them all to one task.
+    size = archives.agg(F.sum("bytes")).first()[0] or 0
+    found = archives.select("file").repartition(1 + size // READ_BYTES, "file").mapInPandas(read, text_ids)
     found = found.withColumn("page_id", F.col("page_id").cast("long")).withColumn("refers_to", F.col("refers_to").cast("long"))
     return found if with_payload else found.drop("payload")
 

@@ -80,6 +80,15 @@ def test_archives_give_pages_back(spark, scratch_dir):
     assert {r["sha256"] for r in archives.collect()} == {r["sha256"] for r in again.collect()}
 
 
+def test_reading_tasks_grow_with_the_archives(spark, scratch_dir, monkeypatch):
+    rows = [(i, f"http://a/{i}", random.Random(i).randbytes(400).hex()) for i in range(200)]
+    archives = warc_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{scratch_dir}/warc",
+                                           file_bytes=4000, shard_bytes=20_000)
+    monkeypatch.setattr(warc_archive, "READ_BYTES", 10_000)
+    found = warc_archive.read_archives(archives)
+    assert found.count() == 200 and found.rdd.getNumPartitions() > 5
+
+
 def test_archives_keep_each_payload_of_a_repeated_id(spark, scratch_dir):
     rows = [(3, "u", "X"), (4, "u", "Z"), (5, "u", "X"), (5, "u", "Y"), (5, "u", "Z")]
     archives = warc_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{scratch_dir}/warc")
