@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 from math import exp, factorial, log10
 
@@ -123,11 +124,31 @@ def test_clashing_column_names_pass_through(spark):
     ('<body><svg class="i"/>after<p>more <svg><title/><style/><use href="#a"/></svg>text', "after\n\nmore text"),
     ("<p>a<svg><foreignObject><div>b</div></foreignObject></svg>c<svg><defs><p>d", "a\nb\nc\n\nd"),
     ("<pre>k\n  l</pre>", "k\n  l"), ("a < b <unclosed", "a < b <unclosed"), ("<div>" * 3000 + "deep", "deep"),
+    ("<ul><li><p>a</p><p>b</p><li>c</ul>", "- a\n\nb\n\n- c"), ("<ol><li>a<li value=7>b<li>c</ol>", "1. a\n7. b\n8. c"),
+    ("<table><tr><td colspan=2>head<td>x<tr><td>aaaa<td>b<td>c</table>", "head     x\naaaa  b  c"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c</table>", "a  b\n   c"),
+    (f"<table><tr><td>{'w' * 60}<td>x<tr><td>a<td>y</table>", f"{'w' * 60}  x\na{' ' * 61}y"),
+    ("a<div style='visibility:hidden'>no<p style='visibility:visible'>yes</p>no</div>b", "a\n\nyes\n\nb"),
+    ("<p don't>Hello, it's</p>", "Hello, it's"), ('<a href="x>link</a><p>rest', "link\n\nrest"),
 ])
 def test_visible_text(html, text):
     assert html_text.render(html) == text
 
 
+@pytest.mark.parametrize("part", ["<div>", "<p>", "<a ", '<a =">" ', "<a =' =\"", "<!", "</script ", "<ul><li>", "<table><td>x", "<pre>x",
+                                  "<td rowspan=65534 colspan=1000>", "<table><tr><td rowspan=9999>x<td>y<tr>"])
+def test_broken_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    html_text.render("<script>" * (part == "</script ") + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 30  # quadratic work would take many minutes
+
+
+def test_page_text_keeps_every_row(spark):
+    pages = spark.createDataFrame([(1, "<p>a", 5), (1, "<p>a", 5), (2, None, 5), (None, "", 5)], "page_id long, html string, text int")
+    assert sorted(map(tuple, html_text.extract_text(pages).collect()), key=str) == [(1, "a"), (1, "a"), (2, ""), (None, "")]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_token_counts_match_the_library():
     from tokenizers import Tokenizer
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
