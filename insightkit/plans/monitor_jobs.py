@@ -150,23 +150,27 @@ def run_location_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.location_frequency(pr.screen_transactions(_records(spark, data_dir)))
 
 
+def _features(spark, data_dir):
+    return pr.property_features(pr.screen_transactions(_records(spark, data_dir)))
+
+
 def run_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows, persisted as a table partitioned by segment for reuse by later runs."""
     path = fresh_output_path(spark, data_dir, "property_features")
-    write_partitioned(pr.property_features(pr.screen_transactions(_records(spark, data_dir))), path, ["segment"])
+    write_partitioned(_features(spark, data_dir), path, ["segment"])
     return spark.read.parquet(path).select(*pr.FEATURE_COLUMNS)
 
 
 def run_nested_samples(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
-    return pr.nested_samples(run_property_features(spark, data_dir), seed)
+    return pr.nested_samples(_features(spark, data_dir), seed)
 
 
 def run_train_test_split(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
-    return pr.train_test_split(run_property_features(spark, data_dir), seed)
+    return pr.train_test_split(_features(spark, data_dir), seed)
 
 
 def run_price_baseline_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.price_baseline_by_segment(run_property_features(spark, data_dir))
+    return pr.price_baseline_by_segment(_features(spark, data_dir))
 
 
 def run_approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +196,7 @@ def run_boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_price_model_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 24 runs. Each run's row is written as soon as it ends and replaces the same run's earlier row."""
     path = job_output_path(spark, data_dir, "price_model_runs")
-    for run_no, row in enumerate(pr.PriceExperiment.from_dir(spark, data_dir).run_grid(), 1):
+    for run_no, row in pr.PriceExperiment.from_dir(spark, data_dir).run_grid():
         result = spark.createDataFrame([row], pr.RUN_SCHEMA).coalesce(1)
         write_partitioned(result.withColumn("run_no", F.lit(run_no)), path, ["run_no"])
     return spark.read.parquet(path).drop("run_no")

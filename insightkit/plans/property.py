@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import reduce
+from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -168,12 +171,6 @@ def train_test_split(features: DataFrame, seed: int = 7) -> DataFrame:
     return features.select("transaction_id", "segment", (v < 0.80).alias("train_80"), (v < 0.70).alias("train_70"))
 
 
-def with_assignments(features: DataFrame, seed: int = 7) -> DataFrame:
-    u = row_uniform(seed, FEATURE_COLUMNS)
-    v = row_uniform(seed * 7919 + 104729, FEATURE_COLUMNS)
-    return features.select("*", u.alias("_u"), v.alias("_v"))
-
-
 def price_baseline_by_segment(features: DataFrame) -> DataFrame:
     return features.groupBy("segment").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("label").alias("mean_price"),
                                            F.stddev_pop("label").alias("baseline_rmse"))
@@ -233,24 +230,25 @@ def median_error(prediction: Column, n_rows: int) -> Column:
     return (ranks[0] + ranks[1]) / 2
 
 
-def fit_and_score(vectors: DataFrame, model_name: str) -> dict:
-    """Fits one model on the training rows and scores both sides of the split. Errors named ``mean_`` are those of
-    predicting the mean training label everywhere. ``seconds`` covers fit, prediction and scoring of the test rows."""
+def fit_and_score(vectors: DataFrame, model_name: str, score_training: bool = False) -> dict:
+    """Fits one model on the training rows and scores the others, and on request the training rows too. Errors named
+    ``mean_`` are those of predicting the mean training label everywhere. ``seconds`` is the wall time of this fit,
+    its prediction and its scoring of the test rows."""
     split, make = MODELS[model_name]
     train, test = vectors.filter(F.col(split)), vectors.filter(~F.col(split))
-    known = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean"),
-                      F.stddev_pop("label").alias("spread")).first()
-    n_test = test.count()
-    prediction, mean = F.col("prediction"), F.lit(known["mean"])
+    known = F.when(F.col(split), F.col("label"))
+    sizes = vectors.agg(F.count_if(F.col(split)).alias("n_train"), F.count_if(~F.col(split)).alias("n_test"),
+                        F.avg(known).alias("mean"), F.stddev_pop(known).alias("spread")).first()
+    prediction, mean = F.col("prediction"), F.lit(sizes["mean"])
     start = time.perf_counter()
     fitted = make().fit(train)
     errors = fitted.transform(test).agg(
-        rmse(prediction).alias("rmse"), median_error(prediction, n_test).alias("median_error"),
-        median_error(mean, n_test).alias("mean_median_error")).first().asDict()
-    seconds = time.perf_counter() - start
-    train_rmse = fitted.transform(train).agg(rmse(prediction)).first()[0]
-    return {"n_train": known["n"], "n_test": n_test, **errors, "train_rmse": train_rmse,
-            "mean_train_rmse": known["spread"], "seconds": seconds}
+        rmse(prediction).alias("rmse"), median_error(prediction, sizes["n_test"]).alias("median_error"),
+        median_error(mean, sizes["n_test"]).alias("mean_median_error")).first().asDict()
+    result = {"n_train": sizes["n_train"], "n_test": sizes["n_test"], **errors, "seconds": time.perf_counter() - start}
+    if score_training:
+        result |= {"train_rmse": fitted.transform(train).agg(rmse(prediction)).first()[0], "mean_train_rmse": sizes["spread"]}
+    return result
 
 
 MODEL_COLUMNS = ["n_train", "n_test", "rmse", "median_error", "mean_median_error"]
@@ -307,22 +305,37 @@ class PriceExperiment:
         rows = []
         for segment in SEGMENTS:
             vec = self.vectors(segment).persist()
-            r = fit_and_score(vec, model_name)
+            r = fit_and_score(vec, model_name, score_training="train_rmse" in columns)
             vec.unpersist()
             rows.append((segment, *[r[c] for c in columns]))
         types = ", ".join(f"{c} {'bigint' if c.startswith('n_') else 'double'}" for c in columns)
         return self.spark.createDataFrame(rows, f"segment string, {types}")
 
-    def run_grid(self) -> Iterator[tuple]:
-        """Every (segment, sample size, model) run as it ends: counts, errors and the run's own wall time. The vectors
-        are cached before the first run starts, so that it isn't charged for them."""
-        for segment in SEGMENTS:
-            vec = self.vectors(segment).persist()
+    def run_grid(self, parallelism: int = 6) -> Iterator[tuple[int, tuple]]:
+        """Every (segment, sample size, model) run as it ends, with its number in the grid: counts, errors and wall time.
+
+        Up to ``parallelism`` runs share the cluster, each in a scheduler pool of its own, since a single fit is a chain of
+        short jobs that leaves most cores idle. Each run's clock starts with its own fit; with ``parallelism=1`` no other
+        run slows it. The vectors are cached before the first run starts, so that no run is charged for them."""
+        context = self.spark.sparkContext
+        vectors = {segment: self.vectors(segment).persist() for segment in SEGMENTS}
+        for vec in vectors.values():
             vec.count()
-            for size, frac in SAMPLE_FRACTIONS.items():
-                member = f"in_{size.rstrip('%')}"
-                sample = vec.filter(F.col(member))
-                for model_name in MODELS:
-                    r = fit_and_score(sample, model_name)
-                    yield (segment, size, model_name, *[r[c] for c in MODEL_COLUMNS], r["seconds"])
-            vec.unpersist()
+
+        @inheritable_thread_target(self.spark)
+        def run(number: int, segment: str, size: str, model_name: str) -> tuple[int, tuple]:
+            context.setLocalProperty("spark.scheduler.pool", f"price-model-{number}")
+            sample = vectors[segment].filter(F.col(f"in_{size.rstrip('%')}"))
+            r = fit_and_score(sample, model_name)
+            return number, (segment, size, model_name, *[r[c] for c in MODEL_COLUMNS], r["seconds"])
+
+        pool = ThreadPoolExecutor(parallelism)
+        try:
+            runs = [pool.submit(run, number, *settings)
+                    for number, settings in enumerate(product(SEGMENTS, SAMPLE_FRACTIONS, MODELS), 1)]
+            for ended in as_completed(runs):
+                yield ended.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+            for vec in vectors.values():
+                vec.unpersist()

@@ -147,3 +147,12 @@ def test_deleted_transactions_stay_deleted(spark, scratch_dir):
             f"{scratch_dir}/property_sales.parquet")
         current = jobs.run_current_transactions(spark, scratch_dir)
     assert [(r.transaction_id, r.price) for r in current.collect()] == [("{T2}", 250)]
+
+
+def test_runs_side_by_side_equal_runs_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(pr, "MODELS", {"Lasso Regression": pr.MODELS["Lasso Regression"]})
+    experiment = pr.PriceExperiment(_planted_records(spark))
+    together, in_turn = (sorted(experiment.run_grid(n)) for n in (4, 1))
+    assert [n for n, _ in together] == list(range(1, 9)) and all(row[-1] > 0 for _, row in together)
+    for (_, a), (_, b) in zip(together, in_turn):
+        assert a[:5] == b[:5] and a[5:8] == pytest.approx(b[5:8], rel=1e-6)
