@@ -39,10 +39,22 @@ def _shingles(words: Column, stride: Column) -> Column:
 
 
 def _weighted(words: Column) -> Column:
-    """The shingles' hashes, the k-th occurrence of each hashed anew, so that set operations respect repeats."""
-    hashes = F.transform(_shingles(words, F.lit(1)), lambda s: s["hash"])
-    return bind(hashes, lambda all_: F.transform(all_, lambda h, i: F.xxhash64(
-        h, F.size(F.filter(F.slice(all_, F.lit(1), i + 1), lambda x: x == h)))))
+    """The shingles' hashes, the k-th occurrence of each hashed anew, so that set operations respect repeats.
+
+    Sorted, equal hashes form runs, and numbering those takes time in proportion to the text.
+    """
+
+    def numbered(hashes: Column) -> Column:
+        first = F.transform(hashes, lambda h, i: F.when((i == 0) | (F.get(hashes, i - 1) != h), i))
+
+        def runs(starts: Column) -> Column:
+            end = lambda i: F.coalesce(F.get(starts, i + 1), F.size(hashes))
+            return F.flatten(F.transform(starts, lambda at, i: F.transform(
+                F.sequence(F.lit(1), end(i) - at), lambda k: F.xxhash64(F.get(hashes, at), k))))
+
+        return bind(F.array_compact(first), runs)
+
+    return bind(F.sort_array(F.transform(_shingles(words, F.lit(1)), lambda s: s["hash"])), numbered)
 
 
 def _simhash(hashes: Column) -> Column:

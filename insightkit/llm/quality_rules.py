@@ -26,7 +26,8 @@ PUNCTUATION = string.punctuation + "„“”‚‘’«»‹›…–—¿¡"
 class Rule:
     """Keeps documents whose ``metric`` lies within [``low``, ``high``], both included; None leaves a side open.
 
-    Documents with fewer than ``min_words`` words are too short for the metric to tell, and aren't asked.
+    Documents with fewer than ``min_words`` words are too short for the metric to tell, and aren't asked. Rules with
+    ``languages`` are asked of documents in one of these only.
     """
 
     name: str
@@ -34,13 +35,15 @@ class Rule:
     low: float | None = None
     high: float | None = None
     min_words: int = 0
+    languages: frozenset[str] | None = None
 
 
 RULES = (
     Rule("word_length", "mean_word_length", 1.5, 25.0),
     Rule("symbols", "symbols_per_word", high=0.1),
     Rule("exclamation", "exclamations_per_word", high=0.25),
-    Rule("stop_words", "stop_words_per_word", low=0.01, min_words=20),  # a fifth or more of the words in prose are stop words
+    # A fifth or more of the words in prose are stop words.
+    Rule("stop_words", "stop_words_per_word", low=0.01, min_words=20, languages=frozenset(STOP_WORDS)),
     Rule("repeated_lines", "repeated_line_ratio", high=0.3),
     Rule("bullet_lines", "bullet_line_ratio", high=0.9),
     Rule("ellipsis_lines", "ellipsis_line_ratio", high=0.3),
@@ -129,8 +132,8 @@ def metrics(found: Column) -> dict[str, Column]:
     }
 
 
-def broken_rules(found: Column, rules: Sequence[Rule]) -> Column:
-    """Names of the rules that a document breaks, in the table's order."""
+def broken_rules(found: Column, rules: Sequence[Rule], lang: Column | None = None) -> Column:
+    """Names of the rules that a document breaks, in the table's order; without ``lang``, every language is covered."""
     ratios = metrics(found)
 
     def broken(rule: Rule) -> Column:
@@ -141,19 +144,25 @@ def broken_rules(found: Column, rules: Sequence[Rule]) -> Column:
             out = out | (value > rule.high)
         if rule.min_words:
             out = out & (found["words"]["n_words"] >= rule.min_words)
+        if rule.languages is not None and lang is not None:
+            out = out & F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0)).isin(sorted(rule.languages))
         return F.when(out, F.lit(rule.name))
 
     return F.array_compact(F.array(*[broken(rule) for rule in rules]))
 
 
-def judge(text: Column, rules: Sequence[Rule] = RULES) -> Column:
-    """Struct of the counts, ``base_failed``, the ``broken`` rules and the verdict ``kept`` for a text column."""
+def judge(text: Column, rules: Sequence[Rule] = RULES, lang: Column | None = None) -> Column:
+    """Struct of the counts, ``base_failed``, the ``broken`` rules and the verdict ``kept`` for a text column.
+
+    ``lang`` holds language codes such as ``en`` or ``en-GB``. Rules for certain languages leave texts of others, and of
+    unknown language, alone.
+    """
 
     def verdict(found: Column) -> Column:
         words = found["words"]
         failed = (words["n_words"] < MIN_WORDS) | (
             100 * words["n_repeat_words"] > MAX_REPEAT_PERCENT * words["n_words"])
-        broken = broken_rules(found, rules)
+        broken = broken_rules(found, rules, lang)
         return F.struct(
             words["n_words"].alias("n_words"), words["word_chars"].alias("word_chars"),
             found["n_symbols"].alias("n_symbols"), found["lines"]["n_dup_lines"].alias("n_dup_lines"),
@@ -164,18 +173,22 @@ def judge(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     return bind(measures(text), verdict)
 
 
+def _language(docs: DataFrame, lang_column: str) -> Column | None:
+    return F.col(lang_column) if lang_column in docs.columns else None
+
+
 def score_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """One row per input row: its id, the counts, ``base_failed``, ``kept`` and the names of ``broken`` rules.
 
-    Null and empty texts have no words and fail. Repeated rows and rows without an id are judged like any other.
+    Tables without the language column are taken to hold covered languages only. Null and empty texts have no words and fail. Repeated rows and rows without an id are judged like any other.
     """
-    return docs.select(F.col(id_column), judge(F.col(text_column), rules).alias("v")).select(id_column, "v.*")
+    return docs.select(F.col(id_column), judge(F.col(text_column), rules, _language(docs, lang_column)).alias("v")).select(id_column, "v.*")
 
 
-def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text") -> DataFrame:
-    """The rows whose text passes, with their columns as they were."""
-    return docs.filter(judge(F.col(text_column), rules)["kept"])
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+    """The rows whose text passes, with their columns as they were. Null and empty texts go; repeated rows are judged alike."""
+    return docs.filter(judge(F.col(text_column), rules, _language(docs, lang_column))["kept"])
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

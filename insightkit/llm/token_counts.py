@@ -11,18 +11,16 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from insightkit.llm.shared import read_table
 
 #: How byte-level BPE cuts a text before it merges; white space is Unicode's.
 PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
               r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Counts that a task remembers for pre-tokens of several tokens.
-REMEMBERED = 1_000_000
+#: Bytes that remembered pre-tokens may take, about.
+REMEMBERED_BYTES = 200 << 20
 LIMIT = 512
 
 
@@ -35,6 +33,9 @@ def _byte_letters() -> dict[str, int]:
 
 def whole_tokens(definition: str) -> frozenset[str]:
     """The vocabulary's strings that are one pre-token and encode alone as exactly one token."""
+    import regex
+    from tokenizers import Tokenizer
+
     spec = json.loads(definition)
     cut = spec.get("pre_tokenizer") or {}
     if spec["model"]["type"] != "BPE" or cut.get("type") != "ByteLevel" or not cut.get("use_regex", True) or cut.get(
@@ -58,6 +59,9 @@ class TokenCounter:
     """Counts tokens as the tokenizer of ``definition`` gives them, without added ones."""
 
     def __init__(self, definition: str, whole: frozenset[str]) -> None:
+        import regex
+        from tokenizers import Tokenizer
+
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -67,6 +71,7 @@ class TokenCounter:
         self.cut = regex.compile(PRE_TOKENS).findall
         self.known: dict[str, int] = dict.fromkeys(whole, 1)
         self.whole = whole
+        self.held = 0
 
     def count(self, text: str) -> int:
         if any(s in text for s in self.special):  # such a string is one token and cuts the text
@@ -74,10 +79,11 @@ class TokenCounter:
         pieces = self.cut(text)
         new = set(pieces).difference(self.known)
         if new:
-            if len(self.known) > REMEMBERED + len(self.whole):
-                self.known = dict.fromkeys(self.whole, 1)
+            if self.held > REMEMBERED_BYTES:
+                self.known, self.held = dict.fromkeys(self.whole, 1), 0
                 new = set(pieces).difference(self.known)
             for piece in new:
+                self.held += 100 + len(piece)
                 self.known[piece] = len(self.merge(piece.encode().decode("latin-1").translate(self.letters)))
         return sum(map(self.known.__getitem__, pieces))
 

@@ -22,8 +22,6 @@ from insightkit.llm.shared import held_out, read_table, stored
 
 #: The lexicon is learned from at most about this many labelled documents of each class.
 TRAINING_DOCUMENTS = 8_000
-#: Lexicon entries kept, the best supported first.
-LEXICON_SIZE = 2_000
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_PRECISION = 0.9
 #: A hit this close in words to quotation marks on both sides counts as quoted, and counts this much.
@@ -32,7 +30,9 @@ QUOTED = 0.4
 #: Score of a text without hits, and the weight of misspellings that no training document holds.
 CLEAN = 0.01
 UNSEEN = 0.8
-REMEMBERED_WORDS = 2_000_000
+#: Bytes that remembered words may take, about, and states that the automaton keeps, before both begin anew.
+REMEMBERED_BYTES = 200 << 20
+REMEMBERED_STATES = 200_000
 _PUNCTUATION = ".,;:!?\"'()[]{}<>«»„“”‚‘’…*_~`"
 _QUOTES = frozenset("\"«»„“”")
 
@@ -65,19 +65,22 @@ class FuzzyLexicon:
                 at = self.nodes[at].children[letter]
             setattr(self.nodes[at], "stem" if entry.endswith("*") else "word", entry)
             self.most = max(self.most, _edits(entry))
-        self.reach = [self._largest(i) for i in range(len(self.nodes))]
+        # Most edits that any entry at or below a node allows; children come after their parents.
+        self.reach = [0] * len(self.nodes)
+        for at in reversed(range(len(self.nodes))):
+            node = self.nodes[at]
+            self.reach[at] = max([*(_edits(e) for e in (node.word, node.stem) if e), *(self.reach[c] for c in node.children.values())],
+                                 default=0)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drops the states worked out so far."""
         self.states: dict[frozenset, int] = {}
         self.sets: list[dict[int, int]] = []
         self.steps: list[dict[str, int]] = []
         self.stems: list[tuple[int, str] | None] = []
         self.first = self._state({0: 0})
 
-    def _largest(self, at: int) -> int:
-        """Most edits that any entry at or below a node allows."""
-        node = self.nodes[at]
-        own = [_edits(e) for e in (node.word, node.stem) if e]
-        return max([*own, *(self._largest(c) for c in node.children.values())], default=0)
-
     def _state(self, reached: dict[int, int]) -> int:
         """Number of the state that holds these nodes and those that skipped letters of an entry lead to."""
         todo = list(reached)
@@ -132,6 +135,7 @@ class ToxicityScorer:
         self.weights = weights
         self.clean: set[str] = set()
         self.found: dict[str, tuple[str, int]] = {}
+        self.held = 0
 
     def hits(self, text: str) -> list[tuple[int, tuple[str, int], list[str]]]:
         """Each hit's word number and entry, with the list of all words."""
@@ -139,11 +143,16 @@ class ToxicityScorer:
         new = set(words).difference(self.clean)
         if not new:
             return []
-        if len(self.clean) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_BYTES:
             self.clean.clear()
+            self.found.clear()
+            self.held, new = 0, set(words)
+        if len(self.lexicon.sets) > REMEMBERED_STATES:
+            self.lexicon.forget()
         known = False
         for word in new:
             if word not in self.found:
+                self.held += 100 + len(word)
                 hit = self.lexicon.find(word.strip(_PUNCTUATION))
                 if hit is None:
                     self.clean.add(word)
@@ -192,7 +201,7 @@ def _choose(rows: list) -> list[str]:
         if above:
             del chosen[above]
         chosen[entry] = row["toxic"]
-    return sorted(chosen, key=chosen.get, reverse=True)[:LEXICON_SIZE]
+    return sorted(chosen, key=chosen.get, reverse=True)
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -218,10 +227,11 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
                      .groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
                      .filter("toxic >= 3"), "toxicity-words")
     tried = counted.count()
+    # The sample of labelled documents bounds how many entries can have such support.
     # Twice the log-likelihood ratio would be chi-squared distributed for an entry without meaning.
     surprise = F.col("toxic") * F.log(F.col("toxic") / (F.col("toxic") + F.col("clean")) * ((toxic + clean) / toxic))
     rows = counted.filter(F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean"))).filter(
-        surprise > math.log(max(tried, 1)) + 2).orderBy(F.desc("toxic"), "entry").limit(20 * LEXICON_SIZE).collect()
+        surprise > math.log(max(tried, 1)) + 2).orderBy(F.desc("toxic"), "entry").collect()
     entries = _choose(rows)
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -278,7 +288,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents that score below 0.5, with their columns as they were."""
+    """The documents that score below 0.5, with their columns as they were. Null and empty texts stay; repeated rows score alike."""
     model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels.filter(~held_out(F.col("doc_id"), 5, 0)), "doc_id", text_column))
     return docs.filter(toxicity(F.col(text_column), model) < 0.5)
 

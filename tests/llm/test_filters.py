@@ -51,6 +51,14 @@ def test_stop_words_count_in_any_case_and_beside_punctuation(spark):
     assert broken == {0: [], 1: [], 2: ["stop_words"], 3: []}
 
 
+def test_stop_words_are_asked_of_covered_languages_only(spark):
+    names = " ".join(f"Name{i}" for i in range(30))
+    docs = spark.createDataFrame(list(enumerate(["en", "en-GB", "EN", "it", None, ""])), "doc_id long, lang string").withColumn("text", F.lit(names))
+    broken = {r["doc_id"]: r["broken"] for r in quality_rules.score_documents(docs).collect()}
+    assert broken == {i: ["stop_words"] if i < 3 else [] for i in range(6)}
+    assert quality_rules.keep_good(docs).count() == 3 and quality_rules.keep_good(docs.drop("lang")).count() == 0
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -74,6 +82,34 @@ def test_fuzzy_lexicon_matches_edit_distance():
         assert lexicon.find(word) == (expected and (expected[1], expected[0])), word
     assert toxicity.FuzzyLexicon(["clow*"]).find("clowning") == ("clow*", 0)
     assert toxicity.FuzzyLexicon([]).find("word") is None
+    assert toxicity.FuzzyLexicon(["x" * 5000]).find("x" * 4999) == ("x" * 5000, 1)
+
+
+def test_every_supported_word_enters_the_lexicon():
+    rows = [{"entry": f"{i:05d}", "toxic": 30} for i in range(5000)]
+    assert len(toxicity._choose(rows)) == 5000
+
+
+def test_toxicity_scores_survive_forgetting(monkeypatch):
+    texts = [f"you {w} {_text(i, 5)}" for i, w in enumerate(["dolt", "oafish", "friend", "oafihs"] * 5)]
+    make = lambda: toxicity.ToxicityScorer(["dolt", "oafish"], {("dolt", 0): 0.95, ("oafish", 0): 0.9})
+    expected = [make().score(t) for t in texts]
+    monkeypatch.setattr(toxicity, "REMEMBERED_BYTES", 300)
+    monkeypatch.setattr(toxicity, "REMEMBERED_STATES", 3)
+    scorer = make()
+    assert [scorer.score(t) for t in texts] == expected
+
+
+def test_repeated_shingles_are_numbered(spark):
+    texts = ["a b c d e a b c d e a b c d e", "x " * 200, _text(3, 40), "a b c", ""]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    found = docs.select("i", decontamination._weighted(decontamination._words(F.col("text"))).alias("h")).collect()
+    for row in found:
+        windows = max(0, len(texts[row["i"]].split()) - 4)
+        assert len(row["h"]) == len(set(row["h"])) == windows  # each occurrence is told from the others
+    first, again = spark.createDataFrame([("p q r s t p q r s t",), ("p q r s t",)], "t string").select(
+        decontamination._weighted(decontamination._words(F.col("t")))).collect()
+    assert set(again[0]) < set(first[0])
 
 
 def test_toxicity_is_learned_and_quotes_count_less(spark):
