@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from insightkit.llm import decontamination, html_text, language_model, simhash_dedup, source_mixing, token_counts, warc_archive
-from insightkit.llm.gated_network import HIDDEN, Layout, Network, start_weights
+from insightkit.llm.gated_network import HIDDEN, Layout, Network, blocks, start_weights, train
 
 DOCS = "doc_id long, text string, source string"
 
@@ -175,6 +175,39 @@ def test_network_gradients_match_differences():
         assert abs((losses[0] - losses[1]) / 0.02 - gradients[name][at]) < 1e-2
 
 
+def test_lanes_hold_every_text_once_and_end_together():
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(0, 9, n).astype(np.uint16) for n in [900, *rng.integers(1, 200, 400)]]
+    read, steps = [[] for _ in texts], 0
+    for symbols, begins, numbers in blocks(texts, 16):
+        steps += 1
+        for lane in range(symbols.shape[1]):
+            for symbol, begin, number in zip(symbols[:, lane], begins[:, lane], numbers[:, lane]):
+                if number >= 0:
+                    assert begin == (not read[number])
+                    read[number].append(symbol)
+    assert all(np.array_equal(a, b) for a, b in zip(texts, read))
+    assert steps <= sum(map(len, texts)) / (16 * 24) + 2
+    assert not list(blocks([], 16))
+
+
+def test_last_long_text_does_not_undo_what_others_taught():
+    layout, rng = Layout(2, 3, 9), np.random.default_rng(6)
+    cycle = [((np.arange(100) + i) % 8).astype(np.uint16) for i in range(600)]
+    network = Network(layout, start_weights(layout, np.ones(9)))
+    train(network, [[*cycle, np.full(6000, 8, np.uint16)]], 64)
+    (symbols, begins, numbers), *_ = blocks(cycle[:8], 8)
+    before = network.states(symbols, begins, np.zeros((8, HIDDEN), np.float32))[0]
+    assert network.log_probabilities(before, symbols, numbers >= 0)[1].mean() > -1
+
+
+def test_words_split_at_ascii_space_only():
+    import pyarrow as pa
+    texts = ["", None, " \t", "A  b\x0bC\n", "\u00c9A\u00a0b\x1cc \x85 END"]
+    found = [words for _, part in language_model._words(pa.array(texts)) for words in part.to_pylist()]
+    assert found == [[w.decode() for w in (t or "").encode().lower().split()] + [language_model.END] for t in texts]
+
+
 def test_language_model_counts_and_probabilities(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice("aa bb cc dd ee".split() if i % 2 else "vv ww xx yy zz".split()) for _ in range(60)) for i in range(300)]
